@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from polyrisk.operators.ranking import prefix_sums, quantile_buckets
+from polyrisk.operators.ranking import log_bucket, prefix_sums
 
 
 def score_counts(df: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
@@ -48,16 +48,23 @@ def _auc_from_terms(df: DataFrame, keys: Sequence[str], before_q: str) -> DataFr
     return agg.select(*keys, "positives", "negatives", auc.alias("auc"))
 
 
+def _bucketed(counts: DataFrame, per_binade: int) -> DataFrame:
+    if per_binade <= 0:
+        return counts.withColumn("_bucket", F.lit(0).cast("bigint"))
+    return counts.withColumn("_bucket", log_bucket("score", per_binade))
+
+
 def grouped_auc(df: DataFrame, keys: Sequence[str], score: str, label: str,
-                buckets: int = 16) -> DataFrame:
+                buckets: int = 64) -> DataFrame:
     """Exact AUC of ``score`` against a 0/1 ``label`` per group.
 
     Returns keys, positives, negatives, auc. Rows whose label is not 0 or 1
-    are ignored. Group keys must be non-null. ``buckets`` splits each group's
-    sorted scores into that many parallel windows.
+    are ignored. Group keys must be non-null. Each group's sorted scores are
+    split into log-spaced buckets (``buckets`` per power of two; 0 = one
+    window per group) that are ranked in parallel.
     """
     counts = score_counts(df, keys, score, label)
-    bucketed = quantile_buckets(counts, keys, "score", buckets)
+    bucketed = _bucketed(counts, buckets)
     ranked = prefix_sums(bucketed, keys, "_bucket", [F.col("score")], ["q"])
     return _auc_from_terms(ranked, keys, "before_q")
 
@@ -76,7 +83,7 @@ def binned_auc(df: DataFrame, keys: Sequence[str], label: str, bin_col: str) ->
 
 
 def roc_curve(df: DataFrame, keys: Sequence[str], score: str, label: str,
-              buckets: int = 16, drop_intermediate: bool = True) -> DataFrame:
+              buckets: int = 64, drop_intermediate: bool = True) -> DataFrame:
     """ROC points per group, one per distinct score in descending order.
 
     A point predicts positive for ``score >= threshold``. With
@@ -87,8 +94,7 @@ def roc_curve(df: DataFrame, keys: Sequence[str], score: str, label: str,
     """
     keys = list(keys)
     counts = score_counts(df, keys, score, label)
-    b = quantile_buckets(counts, keys, "score", buckets)
-    b = b.withColumn("one", F.lit(1).cast("bigint"))
+    b = _bucketed(counts, buckets).withColumn("one", F.lit(1).cast("bigint"))
     ranked = prefix_sums(b, keys, "_bucket", [F.col("score").desc()], ["p", "q", "one"], descending=True)
     # Next lower score's counts: inside the bucket by a window, across the
     # bucket edge from the first row of the next lower bucket.

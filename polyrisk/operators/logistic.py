@@ -47,6 +47,7 @@ class LogisticSpec:
     balanced: bool = False
     standardize: bool = True
     holdout_fold: int | None = None
+    columns: tuple[int, ...] | None = None  # 0-based positions of x to use; None = all
 
     def __post_init__(self):
         if (self.c is None) == (self.alpha is None):
@@ -66,10 +67,19 @@ class LogisticFit:
     iterations: int
     objective: float = field(default=float("nan"))
 
-    def raw_form(self) -> tuple[float, np.ndarray]:
-        """Intercept and coefficients applying directly to unscaled features."""
+    def raw_form(self, width: int | None = None) -> tuple[float, np.ndarray]:
+        """Intercept and coefficients applying directly to unscaled x.
+
+        With a column subset the coefficients are spread back to x's full
+        ``width`` (zeros elsewhere).
+        """
         coef = self.coef / self.divisor
-        return float(self.intercept - np.dot(coef, self.mean)), coef
+        a = float(self.intercept - np.dot(coef, self.mean))
+        if self.spec.columns is None:
+            return a, coef
+        full = np.zeros(width if width is not None else max(self.spec.columns) + 1)
+        full[np.asarray(self.spec.columns, dtype=int)] = coef
+        return a, full
 
     def probability(self, x_col: str | Column) -> Column:
         """Positive-class probability as a JVM-side expression."""
@@ -88,7 +98,10 @@ def _fold_stats(df: DataFrame, x_col: str, label: str, fold_col: str | None):
 
 
 def _setup(spec: LogisticSpec, stats: dict, p: int):
-    parts = {k: m for k, m in stats.items() if spec.holdout_fold is None or k[0] != spec.holdout_fold}
+    cols = np.arange(p) if spec.columns is None else np.asarray(spec.columns, dtype=int)
+    parts = {k: Moments(m.n, m.mean[cols], m.std[cols]) for k, m in stats.items()
+             if spec.holdout_fold is None or k[0] != spec.holdout_fold}
+    p = len(cols)
     n0 = sum(m.n for (f, c), m in parts.items() if c == 0)
     n1 = sum(m.n for (f, c), m in parts.items() if c == 1)
     if n0 == 0 or n1 == 0:
@@ -104,7 +117,7 @@ def _setup(spec: LogisticSpec, stats: dict, p: int):
     else:
         w0 = w1 = 1.0
     c = spec.c if spec.c is not None else 1.0 / (n * spec.alpha)
-    return dict(n=n, mean=mean, divisor=divisor, w0=w0, w1=w1, c=c)
+    return dict(n=n, mean=mean, divisor=divisor, w0=w0, w1=w1, c=c, cols=cols)
 
 
 def fit_logistic(df: DataFrame, specs: Sequence[LogisticSpec], x_col: str = "x",
@@ -123,9 +136,7 @@ def fit_logistic(df: DataFrame, specs: Sequence[LogisticSpec], x_col: str = "x",
         raise SingleClassError("no rows to fit")
     p = len(next(iter(stats.values())).mean)
     setups = {s.key: _setup(s, stats, p) for s in specs}
-    d = p + 1
-    per = 1 + d + d * d
-    theta = {s.key: np.zeros(d) for s in specs}
+    theta = {s.key: np.zeros(len(setups[s.key]["cols"]) + 1) for s in specs}
     state = {s.key: dict(prev=None, f_prev=None, step=None, done=False, it=0, obj=float("nan"))
              for s in specs}
     by_key = {s.key: s for s in specs}
@@ -135,11 +146,12 @@ def fit_logistic(df: DataFrame, specs: Sequence[LogisticSpec], x_col: str = "x",
         if not active:
             break
         models = [(setups[k]["mean"], setups[k]["divisor"], setups[k]["w0"], setups[k]["w1"],
-                   by_key[k].holdout_fold, theta[k].copy()) for k in active]
-        sums = sum_partials(data, per * len(models),
-                            _newton_partial(models, x_col, label, fold_col, p))
+                   by_key[k].holdout_fold, theta[k].copy(), setups[k]["cols"]) for k in active]
+        offsets = np.cumsum([0] + [_block_size(len(m[6])) for m in models])
+        sums = sum_partials(data, int(offsets[-1]), _newton_partial(models, x_col, label, fold_col))
         for i, k in enumerate(active):
-            block = sums[i * per:(i + 1) * per]
+            block = sums[offsets[i]:offsets[i + 1]]
+            d = len(theta[k])
             st, su = state[k], setups[k]
             th = theta[k]
             b = th[1:]
@@ -176,32 +188,40 @@ def fit_logistic(df: DataFrame, specs: Sequence[LogisticSpec], x_col: str = "x",
     return fits
 
 
-def _newton_partial(models, x_col, label, fold_col, p):
-    """Per-partition loss, gradient and Hessian sums for each model (runs in tasks)."""
+def _block_size(p: int) -> int:
     d = p + 1
-    per = 1 + d + d * d
+    return 1 + d + d * d
+
+
+def _newton_partial(models, x_col, label, fold_col):
+    """Per-partition loss, gradient and Hessian sums for each model (runs in tasks)."""
+    sizes = [_block_size(len(m[6])) for m in models]
+    starts = np.concatenate([[0], np.cumsum(sizes)])
 
     def partial(batches):
-        acc = np.zeros(per * len(models))
+        acc = np.zeros(int(starts[-1]))
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x = arrow_matrix(batch, x_col)
             y = arrow_vector(batch, label)
             folds = arrow_vector(batch, fold_col, dtype=np.int64) if fold_col else None
-            for i, (mean, divisor, w0, w1, hold, th) in enumerate(models):
+            for i, (mean, divisor, w0, w1, hold, th, cols) in enumerate(models):
+                d = len(cols) + 1
+                per = 1 + d + d * d
+                xc = x[:, cols]
                 if hold is not None and folds is not None:
                     keep = folds != hold
-                    xs, ys = x[keep], y[keep]
+                    xs, ys = xc[keep], y[keep]
                 else:
-                    xs, ys = x, y
+                    xs, ys = xc, y
                 if len(ys) == 0:
                     continue
                 z = (xs - mean) / divisor
                 eta = th[0] + z @ th[1:]
                 prob = 0.5 * (1.0 + np.tanh(0.5 * eta))
                 w = np.where(ys == 1, w1, w0)
-                base = i * per
+                base = int(starts[i])
                 acc[base] += float(np.sum(w * (np.logaddexp(0.0, eta) - ys * eta)))
                 r = w * (prob - ys)
                 acc[base + 1] += r.sum()
@@ -220,11 +240,14 @@ def _newton_partial(models, x_col, label, fold_col, p):
 
 
 def model_table(spark: SparkSession, fits: dict[Hashable, LogisticFit],
-                key_cols: Sequence[str]) -> DataFrame:
-    """Small table of fitted models in raw form: key columns, holdout fold, intercept, coef."""
+                key_cols: Sequence[str], width: int | None = None) -> DataFrame:
+    """Small table of fitted models in raw form: key columns, holdout fold, intercept, coef.
+
+    Its size is models x features, fixed by the grid, not by the data.
+    """
     rows = []
     for key, fit in fits.items():
-        a, b = fit.raw_form()
+        a, b = fit.raw_form(width)
         parts = key if isinstance(key, tuple) else (key,)
         rows.append((*parts, fit.spec.holdout_fold, a, [float(v) for v in b]))
     schema_cols = ", ".join(f"{c} {_sql_type(v)}" for c, v in zip(key_cols, rows[0][:len(key_cols)]))

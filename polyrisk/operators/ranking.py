@@ -22,6 +22,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def log_bucket(col: str | Column, per_binade: int = 64) -> Column:
+    """An order-preserving integer bucket of a double, computed row by row.
+
+    Buckets are log-spaced, ``per_binade`` per power of two, mirrored for
+    negative values, with 0 in the middle and NaN last; floor of a monotone
+    function, so larger values never get smaller buckets. No pass over the
+    data is needed to find bounds, and a dense region of values is still cut
+    into many buckets.
+    """
+    x = F.col(col) if isinstance(col, str) else col
+    mag = F.floor(F.lit(float(per_binade)) * F.log2(F.abs(x))) + F.lit(per_binade * 1100)
+    edge = per_binade * 2200
+    return (F.when(F.isnan(x), F.lit(edge + 2))
+            .when(x == F.lit(float("inf")), F.lit(edge + 1))
+            .when(x == F.lit(float("-inf")), F.lit(-edge - 1))
+            .when(x > 0, mag).when(x < 0, -mag).otherwise(F.lit(0))).cast("bigint")
+
+
 def quantile_buckets(df: DataFrame, keys: Sequence[str], value: str, buckets: int,
                      out_col: str = "_bucket", accuracy: int = 10000) -> DataFrame:
     """Add an order-preserving bucket number (0..buckets-1) per key.

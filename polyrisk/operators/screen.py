@@ -25,7 +25,7 @@ class NothingSelected(ValueError):
 
 def feature_auc(encoded: DataFrame, names: Sequence[str], label: str,
                 array_col: str = "features", extra_keys: Sequence[str] = (),
-                buckets: int = 8) -> DataFrame:
+                buckets: int = 64) -> DataFrame:
     """AUC of every feature used alone as a score: [extra keys,] feature, position, positives, negatives, auc."""
     long = long_features(encoded, names, array_col, extra=[label, *extra_keys])
     keys = [*extra_keys, "feature", "position"]
