@@ -48,6 +48,7 @@ class LogisticSpec:
     standardize: bool = True
     holdout_fold: int | None = None
     columns: tuple[int, ...] | None = None  # 0-based positions of x to use; None = all
+    group: int | None = None  # with a group column: fit only rows of this group
 
     def __post_init__(self):
         if (self.c is None) == (self.alpha is None):
@@ -87,23 +88,26 @@ class LogisticFit:
         return sigmoid(F.lit(a) + dot(x_col, b))
 
 
-def _fold_stats(df: DataFrame, x_col: str, label: str, fold_col: str | None):
-    g = (F.col(fold_col) * 2 + F.col(label)) if fold_col else F.col(label)
-    stats = moments_by_group(df.withColumn("_g", g.cast("int")), x_col, "_g")
+def _fold_stats(df: DataFrame, x_col: str, label: str, fold_col: str | None, group_col: str | None):
+    fold = F.col(fold_col) if fold_col else F.lit(0)
+    group = F.col(group_col) if group_col else F.lit(0)
+    g = (group.cast("bigint") * 1_000_000 + fold.cast("bigint") * 2 + F.col(label)).cast("bigint")
+    stats = moments_by_group(df.withColumn("_g", g), x_col, "_g")
     out = {}
     for key, mom in stats.items():
-        fold, cls = (key // 2, key % 2) if fold_col else (None, key)
-        out[(fold, cls)] = mom
+        grp, rest = divmod(int(key), 1_000_000)
+        out[(rest // 2 if fold_col else None, rest % 2, grp if group_col else None)] = mom
     return out
 
 
 def _setup(spec: LogisticSpec, stats: dict, p: int):
     cols = np.arange(p) if spec.columns is None else np.asarray(spec.columns, dtype=int)
     parts = {k: Moments(m.n, m.mean[cols], m.std[cols]) for k, m in stats.items()
-             if spec.holdout_fold is None or k[0] != spec.holdout_fold}
+             if (spec.holdout_fold is None or k[0] != spec.holdout_fold)
+             and (spec.group is None or k[2] == spec.group)}
     p = len(cols)
-    n0 = sum(m.n for (f, c), m in parts.items() if c == 0)
-    n1 = sum(m.n for (f, c), m in parts.items() if c == 1)
+    n0 = sum(m.n for (f, c, g), m in parts.items() if c == 0)
+    n1 = sum(m.n for (f, c, g), m in parts.items() if c == 1)
     if n0 == 0 or n1 == 0:
         raise SingleClassError(f"model {spec.key!r}: its rows hold only one class")
     n = n0 + n1
@@ -122,16 +126,19 @@ def _setup(spec: LogisticSpec, stats: dict, p: int):
 
 def fit_logistic(df: DataFrame, specs: Sequence[LogisticSpec], x_col: str = "x",
                  label: str = "y", fold_col: str | None = None, tol: float = 1e-10,
-                 max_iter: int = 100) -> dict[Hashable, LogisticFit]:
+                 max_iter: int = 100, group_col: str | None = None) -> dict[Hashable, LogisticFit]:
     """Fit every spec on ``df`` (rows with a 0/1 label and an x array).
 
+    A spec with ``holdout_fold`` skips rows of that fold; with ``group`` (and
+    ``group_col``) it uses only rows of that group, so models whose features
+    differ (for example per-fold projections) share one pass over stacked rows.
     ``df`` should be cached by the caller: it is read once per Newton pass.
     """
     if not specs:
         return {}
-    cols = [x_col, label] + ([fold_col] if fold_col else [])
+    cols = [x_col, label] + ([fold_col] if fold_col else []) + ([group_col] if group_col else [])
     data = df.select(*cols).filter(F.col(label).isin(0, 1))
-    stats = _fold_stats(data, x_col, label, fold_col)
+    stats = _fold_stats(data, x_col, label, fold_col, group_col)
     if not stats:
         raise SingleClassError("no rows to fit")
     p = len(next(iter(stats.values())).mean)
@@ -146,9 +153,11 @@ def fit_logistic(df: DataFrame, specs: Sequence[LogisticSpec], x_col: str = "x",
         if not active:
             break
         models = [(setups[k]["mean"], setups[k]["divisor"], setups[k]["w0"], setups[k]["w1"],
-                   by_key[k].holdout_fold, theta[k].copy(), setups[k]["cols"]) for k in active]
+                   by_key[k].holdout_fold, theta[k].copy(), setups[k]["cols"], by_key[k].group)
+                  for k in active]
         offsets = np.cumsum([0] + [_block_size(len(m[6])) for m in models])
-        sums = sum_partials(data, int(offsets[-1]), _newton_partial(models, x_col, label, fold_col))
+        sums = sum_partials(data, int(offsets[-1]),
+                            _newton_partial(models, x_col, label, fold_col, group_col))
         for i, k in enumerate(active):
             block = sums[offsets[i]:offsets[i + 1]]
             d = len(theta[k])
@@ -193,7 +202,7 @@ def _block_size(p: int) -> int:
     return 1 + d + d * d
 
 
-def _newton_partial(models, x_col, label, fold_col):
+def _newton_partial(models, x_col, label, fold_col, group_col=None):
     """Per-partition loss, gradient and Hessian sums for each model (runs in tasks)."""
     sizes = [_block_size(len(m[6])) for m in models]
     starts = np.concatenate([[0], np.cumsum(sizes)])
@@ -206,15 +215,16 @@ def _newton_partial(models, x_col, label, fold_col):
             x = arrow_matrix(batch, x_col)
             y = arrow_vector(batch, label)
             folds = arrow_vector(batch, fold_col, dtype=np.int64) if fold_col else None
-            for i, (mean, divisor, w0, w1, hold, th, cols) in enumerate(models):
+            groups = arrow_vector(batch, group_col, dtype=np.int64) if group_col else None
+            for i, (mean, divisor, w0, w1, hold, th, cols, grp) in enumerate(models):
                 d = len(cols) + 1
                 per = 1 + d + d * d
-                xc = x[:, cols]
+                keep = np.ones(len(y), dtype=bool)
                 if hold is not None and folds is not None:
-                    keep = folds != hold
-                    xs, ys = xc[keep], y[keep]
-                else:
-                    xs, ys = xc, y
+                    keep &= folds != hold
+                if grp is not None and groups is not None:
+                    keep &= groups == grp
+                xs, ys = x[keep][:, cols], y[keep]
                 if len(ys) == 0:
                     continue
                 z = (xs - mean) / divisor
