@@ -43,7 +43,11 @@ def clean_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str, persist: bool = False) -> TrainingSet:
     """Clean rows, levels learned from them and the encoded training rows."""
-    rows = clean_train(spark, data_dir)
+    return training_set_from(clean_train(spark, data_dir), persist)
+
+
+def training_set_from(rows: DataFrame, persist: bool = False) -> TrainingSet:
+    """Encoder and encoded rows for given clean training rows (for example a curated table)."""
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     enc = encode.fit_one_hot(rows, LAYOUT.category_col)

@@ -51,7 +51,11 @@ class FoldedData:
 
 
 def folded_training(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> FoldedData:
-    ts = training_set(spark, data_dir, persist=True)
+    return folded_from(training_set(spark, data_dir, persist=True), k, seed)
+
+
+def folded_from(ts: TrainingSet, k: int = 5, seed: int = 42) -> FoldedData:
+    """Encoded rows of a training set with stratified folds, cached."""
     folds = split.stratified_kfold(ts.encoded.select(LAYOUT.id_col, LAYOUT.label_col), k, seed,
                                    LAYOUT.id_col, LAYOUT.label_col)
     rows = ts.encoded.join(folds.select(LAYOUT.id_col, "fold"), LAYOUT.id_col).select(
@@ -222,8 +226,12 @@ class ProductionModel:
 def fit_production(spark: SparkSession, data_dir: str, c: float, threshold: float,
                    balanced: bool = True) -> ProductionModel:
     """Screen on all valid rows, then fit balanced standardized logistic regression on them."""
-    ts = training_set(spark, data_dir, persist=True)
-    kept = screened(ts, threshold)
+    return fit_production_on(training_set(spark, data_dir, persist=True), c, threshold, balanced)
+
+
+def fit_production_on(ts: TrainingSet, c: float, threshold: float, balanced: bool = True,
+                      kept: list | None = None) -> ProductionModel:
+    kept = kept if kept is not None else screened(ts, threshold)
     data = ts.encoded.select(F.col(LAYOUT.label_col).alias("y"),
                              pick("features", [p - 1 for p, _, _ in kept]).alias("x"))
     fit = fit_logistic(data, [LogisticSpec(key="production", c=c, balanced=balanced)], "x", "y")["production"]
