@@ -127,3 +127,16 @@ SELECT CAST(count(*) FILTER (WHERE t.id IS NOT NULL) AS BIGINT) AS test_particip
        avg(CASE WHEN t.id IS NOT NULL THEN s.prob END) AS mean_prob
 FROM (SELECT id FROM clean_test) t FULL JOIN s USING (id)
 """
+
+STREAM_SCORE_VALIDATION_SQL = """
+SELECT run_id, id, scored_at, logged_at, prob,
+       CASE WHEN prob IS NULL THEN 'null' WHEN isnan(prob) THEN 'nan' ELSE 'out_of_range' END AS reason
+FROM model_scores WHERE prob IS NULL OR isnan(prob) OR prob < 0 OR prob > 1
+"""
+
+STREAM_DAILY_COUNTS_SQL = """
+SELECT run_id, CAST(scored_at AS DATE) AS day,
+       CAST(count(*) FILTER (WHERE logged_at - scored_at <= INTERVAL 24 HOUR) AS BIGINT) AS on_time,
+       CAST(count(*) FILTER (WHERE logged_at - scored_at > INTERVAL 24 HOUR) AS BIGINT) AS late
+FROM model_scores GROUP BY run_id, CAST(scored_at AS DATE)
+"""
