@@ -35,16 +35,19 @@ class OneHot:
 
     def indicators(self, col: str | None = None) -> list[F.Column]:
         c = F.col(col or self.column)
-        return [F.when(c.isNull(), F.raise_error(F.lit(f"null value in column {self.column}")))
-                .when(c == level, F.lit(1.0)).otherwise(F.lit(0.0))
-                for level in self.levels[1:]]
+        return [F.when(c == level, F.lit(1.0)).otherwise(F.lit(0.0)) for level in self.levels[1:]]
 
-    def guard(self, col: str | None = None) -> F.Column:
-        """Raise for a value not learned from training, naming the column."""
+    def check(self, df: DataFrame, col: str | None = None) -> None:
+        """Fail, naming the column, when a row holds a null or a level not learned.
+
+        A separate small action (at most one offending row reaches the
+        driver) rather than an error raised inside the projection, which the
+        optimizer may evaluate on rows a later filter would drop.
+        """
         c = F.col(col or self.column)
-        return F.when(~c.isin(*self.levels) | c.isNull(),
-                      F.raise_error(F.concat(F.lit(f"unseen category in column {self.column}: "),
-                                             F.coalesce(c, F.lit("null")))))
+        bad = df.filter(c.isNull() | ~c.isin(*self.levels)).select(c.alias("v")).limit(1).collect()
+        if bad:
+            raise ValueError(f"unseen category in column {self.column}: {bad[0]['v']!r}")
 
 
 def one_hot_levels(clean: DataFrame, column: str) -> DataFrame:
@@ -75,8 +78,12 @@ def feature_names(encoder: OneHot, layout: CohortLayout = DEFAULT_LAYOUT) -> lis
 
 
 def encode(clean: DataFrame, encoder: OneHot, labelled: bool,
-           layout: CohortLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """id, [label,] features: scores then the indicators, as one double array."""
+           layout: CohortLayout = DEFAULT_LAYOUT, check: bool | None = None) -> DataFrame:
+    """id, [label,] features: scores then the indicators, as one double array.
+
+    Rows other than the ones the levels were learned from (``check``, on by
+    default for unlabelled rows) are first checked for unseen levels.
+    """
     features = F.concat(F.col("scores"), F.array(*encoder.indicators()).cast("array<double>"))
     cols = [F.col(layout.id_col)]
     if labelled:
@@ -84,8 +91,9 @@ def encode(clean: DataFrame, encoder: OneHot, labelled: bool,
     if not encoder.levels:
         # Nothing was learned because training had no valid rows; no row can be encoded.
         return clean.select(*cols, features.alias("features")).filter(F.lit(False))
-    guard = encoder.guard()
-    return clean.select(*cols, F.when(guard.isNull(), features).alias("features"))
+    if check if check is not None else not labelled:
+        encoder.check(clean)
+    return clean.select(*cols, features.alias("features"))
 
 
 @dataclass(frozen=True)
