@@ -117,7 +117,9 @@ def moments_by_group(df: DataFrame, array_col: str, group_col: str | None = None
     only p numbers per group reach the driver.
     """
     summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(array_col))
-    grouped = df.groupBy(group_col) if group_col else df.groupBy()
+    # a constant key instead of a global aggregate: empty input gives no row
+    # rather than a summary of nothing
+    grouped = df.groupBy(group_col) if group_col else df.groupBy(F.lit(0).alias("_all"))
     cols = [group_col] if group_col else []
     rows = grouped.agg(summary.alias("s")).select(
         *cols, F.col("s.count").alias("n"),
@@ -140,7 +142,8 @@ def combine_moments(parts: Sequence[Moments]) -> Moments:
 
 
 def fit_moments(df: DataFrame, array_col: str = "features") -> Moments:
-    return moments_by_group(df, array_col)[None]
+    """Moments over all rows; with no rows, n = 0 and empty arrays."""
+    return moments_by_group(df, array_col).get(None, Moments(0, np.zeros(0), np.zeros(0)))
 
 
 def standardize(df: DataFrame, moments: Moments, array_col: str = "features",

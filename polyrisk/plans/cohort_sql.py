@@ -207,3 +207,26 @@ r AS (SELECT id, breast_cancer, row_number() OVER (PARTITION BY breast_cancer OR
 SELECT r.id, r.breast_cancer,
        CAST((SELECT min(f) FROM cum WHERE cum.breast_cancer = r.breast_cancer AND cum.upto >= r.pos) AS INTEGER) AS fold
 FROM r"""
+
+_LONG_ENC_CTE = """,
+enc AS (SELECT id, breast_cancer,
+          list_concat(scores, [CASE WHEN predicted_ancestry = 'AMR' THEN 1.0 ELSE 0.0 END,
+                               CASE WHEN predicted_ancestry = 'EAS' THEN 1.0 ELSE 0.0 END,
+                               CASE WHEN predicted_ancestry = 'EUR' THEN 1.0 ELSE 0.0 END]) AS features
+        FROM clean_train),
+lf AS (SELECT id, unnest(features) AS v, generate_subscripts(features, 1) AS position FROM enc)"""
+
+STANDARDIZE_SQL = f"""WITH {_CLEAN_TRAIN_CTE}{_LONG_ENC_CTE},
+st AS (SELECT position, avg(v) AS mu, stddev_pop(v) AS sd FROM lf GROUP BY position)
+SELECT id, list((v - mu) / CASE WHEN sd > 0 THEN sd ELSE 1 END ORDER BY position) AS z
+FROM lf JOIN st USING (position) GROUP BY id"""
+
+FEATURE_PROFILE_SQL = f"""WITH {_CLEAN_TRAIN_CTE}{_LONG_ENC_CTE}
+SELECT CASE WHEN position <= 256 THEN 'prs_' || lpad(CAST(position AS VARCHAR), 4, '0')
+            WHEN position = 257 THEN 'predicted_ancestry_AMR'
+            WHEN position = 258 THEN 'predicted_ancestry_EAS'
+            ELSE 'predicted_ancestry_EUR' END AS feature,
+       CAST(position AS INTEGER) AS position, CAST(count(v) AS BIGINT) AS n, avg(v) AS mean,
+       stddev_pop(v) AS stddev_pop, min(v) AS min_value, max(v) AS max_value,
+       quantile_disc(v, 0.5) AS median, CAST(count(DISTINCT v) AS BIGINT) AS distinct_values
+FROM lf GROUP BY position"""
