@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polyrisk.functions.columns import invalid_probability, probability_reason
+from polyrisk.functions.columns import probability_reason
 from polyrisk.operators import scorelog
 from polyrisk.operators.auc import grouped_auc
 from polyrisk.sources.scores import SCORE_LOG_SCHEMA
