@@ -35,8 +35,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a folder every executor can reach, and it
-    is used as is. Only when it is unset (local tests) a fresh local folder is
-    created and registered.
+    is used as is. Where it is unset, a fresh local folder is created and
+    registered, but only for a local master: executors elsewhere could not see it.
     """
     global _LOCAL_WORK_ROOT
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -47,6 +47,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if _LOCAL_WORK_ROOT is None:
         _LOCAL_WORK_ROOT = tempfile.mkdtemp(prefix="polyrisk-")
     spark.sparkContext.setCheckpointDir(_LOCAL_WORK_ROOT)
