@@ -181,7 +181,7 @@ def join_cell(cell: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
             x = root[x]
         return x
 
-    across = block.min() != block.max()
+    across = len(cell) > 0 and cell["low"].iloc[0] != cell["high"].iloc[0]
     for a, b in linked_pairs(sets, percent) if len(sets) > 1 else ():
         if across:  # pairs within a block belong to the cell of that block
             a, b = a[block[a] != block[b]], b[block[a] != block[b]]

@@ -110,7 +110,7 @@ def read_frames(file) -> Iterator[bytes]:
             yield b"".join(parts)
             rest, frame, parts = frame.unused_data, unpacker.decompressobj(), []
         rest = rest or file.read(_READ_BYTES)
-    if any(parts):
+    if parts:
         raise ValueError("the archive ends within a record")
 
 
