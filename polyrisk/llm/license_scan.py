@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyrisk.llm.texts import map_texts, text_table, utf8_bytes
-from polyrisk.llm.wordarrays import ALNUM, Words, groups
+from polyrisk.llm.texts import map_texts, text_groups, text_table
+from polyrisk.llm.wordarrays import ALNUM, Words
 
 
 @dataclass(frozen=True)
@@ -142,9 +142,8 @@ def word_weights(docs: DataFrame, templates: Sequence[Template]) -> dict[str, fl
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(index.words) + 1, np.int64)
         for batch in batches:
-            texts = utf8_bytes(batch.column(0))
-            for lo, hi in groups(texts):
-                words = Words(texts[lo:hi], ALNUM)
+            for lo, hi, texts in text_groups(batch.column(0)):
+                words = Words(texts, ALNUM)
                 ids = index.word_ids(words)
                 used = np.flatnonzero(ids)
                 owner = np.searchsorted(words.bounds, used, "right") - 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +31,8 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[list[bytes | None]]
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            texts = utf8_bytes(batch.column(1))
-            for lo, hi in groups(texts, group_bytes):
-                columns = [pa.array(values, kind)
-                           for values, (_, kind, _) in zip(work(texts[lo:hi]), fields, strict=True)]
+            for lo, hi, texts in text_groups(batch.column(1), group_bytes):
+                columns = [pa.array(values, kind) for values, (_, kind, _) in zip(work(texts), fields, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *columns],
                                                  ["doc_id", *(name for name, _, _ in fields)])
 
@@ -51,13 +50,19 @@ def keep_texts(docs: DataFrame, start: Callable[[], Callable[[list[bytes | None]
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            texts = utf8_bytes(batch.column(position))
-            for lo, hi in groups(texts, group_bytes):
-                yield batch.slice(lo, hi - lo).filter(pa.array(work(texts[lo:hi]), pa.bool_()))
+            for lo, hi, texts in text_groups(batch.column(position), group_bytes):
+                yield batch.slice(lo, hi - lo).filter(pa.array(work(texts), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
 
+def text_groups(column: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[tuple[int, int, list[bytes | None]]]:
+    """Cut a text column into ranges of bounded size and hand out the UTF-8 bytes of each."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).tolist()
+    for lo, hi in groups(sizes, group_bytes):
+        yield lo, hi, utf8_bytes(column.slice(lo, hi - lo))
+
+
 def utf8_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from polyrisk.llm.texts import text_table, utf8_bytes
-from polyrisk.llm.wordarrays import SPACED, SPACED_FOLDED, Words, distinct, groups, take_runs
+from polyrisk.llm.texts import text_groups, text_table
+from polyrisk.llm.wordarrays import SPACED, SPACED_FOLDED, Words, distinct, take_runs
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
@@ -54,11 +54,15 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, end_id: int):
         from tokenizers import Tokenizer
 
+        self.source = tokenizer_json, end_id
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.array([end_id], np.int32).tobytes()
         self.words: dict[bytes, bytes] = {}
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
+    def __reduce__(self):
+        return WordEncoder, self.source
+
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by the end id, and the offsets of the texts."""
         words = Words(texts, SPACED_FOLDED)
@@ -102,14 +106,13 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int,
     come first. Repeated ids lie next to each other.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(file.read(), end_id))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = WordEncoder(shared.value, end_id), 0
+        written = 0
         for batch in batches:
-            texts = utf8_bytes(batch.column(1))
-            for lo, hi in groups(texts):
-                ids, offsets = encoder.encode(texts[lo:hi])
+            for lo, hi, texts in text_groups(batch.column(1)):
+                ids, offsets = shared.value.encode(texts)  # words learnt by earlier tasks are still known
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array(written + offsets[:-1]),
                      pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))],

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyrisk.llm.texts import held_out, keep_texts, map_texts, text_table, training_rows, utf8_bytes
-from polyrisk.llm.wordarrays import groups
+from polyrisk.llm.texts import held_out, keep_texts, map_texts, text_groups, text_table, training_rows
 
 SIZES = (3, 4, 5)    # characters per n-gram
 SLOT_BITS = 20
@@ -79,10 +78,10 @@ def slot_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, total, texts_seen = np.zeros(size + 1, np.int64), np.zeros(size + 1, np.int64), False
         for batch in batches:
-            texts, label = utf8_bytes(batch.column(0)), batch.column(1).to_numpy()
-            for lo, hi in groups(texts):
+            label = batch.column(1).to_numpy()
+            for lo, hi, texts in text_groups(batch.column(0)):
                 texts_seen = True
-                owner, slot = distinct_slots(texts[lo:hi])
+                owner, slot = distinct_slots(texts)
                 total[:-1] += np.bincount(slot, minlength=size)
                 toxic[:-1] += np.bincount(slot[label[lo:hi][owner] == 1], minlength=size)
                 total[-1] += hi - lo
@@ -125,9 +124,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
 
     def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts_ = utf8_bytes(batch.column(1))
-            for lo, hi in groups(texts_):
-                owner, slot = distinct_slots(texts_[lo:hi], kept.value)
+            for lo, hi, some in text_groups(batch.column(1)):
+                owner, slot = distinct_slots(some, kept.value)
                 cuts = np.searchsorted(owner, np.arange(hi - lo + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(slot.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), batch.column(2).slice(lo, hi - lo),

@@ -135,14 +135,13 @@ def runs_inside(bounds: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(fits)[:max(0, total - length + 1)] > 0
 
 
-def groups(texts: Sequence[bytes | None], group_bytes: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
-    """Split texts into ranges of at most ``group_bytes`` bytes, or one text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        length = len(text) if text else 0
-        if i > start and size + length > group_bytes:
+def groups(sizes: Sequence[int], group_bytes: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
+    """Split texts of the given sizes into ranges of at most ``group_bytes`` bytes, or one text."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > group_bytes:
             yield start, i
-            start, size = i, 0
-        size += length
-    if start < len(texts):
-        yield start, len(texts)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield start, len(sizes)
