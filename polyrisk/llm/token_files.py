@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from polyrisk.llm.texts import text_groups, text_table
-from polyrisk.llm.wordarrays import SPACED, SPACED_FOLDED, Words, distinct, take_runs
+from polyrisk.llm.wordarrays import PIECES_FOLDED, SPACED, Words, distinct, take_runs
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
@@ -40,15 +40,14 @@ _LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
 }
 
-_MARKS = b".,;:!?"
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that lower-cases and never joins characters across white space.
 
-    Each distinct word (between ASCII white space) goes through the tokenizer
-    once while it is cached, without the punctuation after it; a text is its
-    words' ids in a row.
+    Each distinct word (between ASCII white space, marks such as commas apart: they
+    are token runs of their own) goes through the tokenizer once while it is
+    cached; a text is its words' ids in a row.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -65,7 +64,7 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by the end id, and the offsets of the texts."""
-        words = Words(texts, SPACED_FOLDED)
+        words = Words(texts, PIECES_FOLDED)
         if any(name in words.buffer for name in self.added):
             words = Words(texts, SPACED)  # the names of added tokens count only as they are written
         places, number = distinct(words.hashes())
@@ -82,20 +81,11 @@ class WordEncoder:
         return ids, np.concatenate([[0], ends[last]])
 
     def _learn(self, words: list[bytes]) -> None:
-        # Punctuation after a letter or digit is a token run of its own, so both parts can be encoded apart.
-        parts = {}
-        for word in words:
-            core = word.rstrip(_MARKS)
-            if core and core != word and core[-1:].isalnum() and not any(name in word for name in self.added):
-                parts[word] = core, word[len(core):]
-        new = list({*(w for w in words if w not in parts), *(p for pair in parts.values() for p in pair)} - self.words.keys())
-        for at in range(0, len(new), 10000):
-            some = new[at:at + 10000]
+        for at in range(0, len(words), 10000):
+            some = words[at:at + 10000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(
                     [w.decode("utf-8", "replace") for w in some], add_special_tokens=False)):
                 self.words[word] = array("i", found.ids).tobytes()
-        for word, (core, marks) in parts.items():
-            self.words[word] = self.words[core] + self.words[marks]
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int,

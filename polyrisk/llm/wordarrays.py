@@ -29,6 +29,11 @@ SPACED = _byte_table("".join(chr(b) for b in range(128) if b != 0x20 and not 0x0
 # The same, with A-Z lower-cased first.
 SPACED_FOLDED = (SPACED[0], ALNUM[1])
 
+# The same, and marks after or before a letter or digit are words of their own. Borders
+# lie between classes 1 and 2; class 3 joins either.
+PIECES_FOLDED = (np.array([0 if not inside else 1 if chr(b).isalnum() and b < 128 else 2 if chr(b) in ".,;:!?" else 3
+                           for b, inside in enumerate(SPACED[0])], np.uint8), ALNUM[1])
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240131).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -68,10 +73,15 @@ class Words:
         self.codes = np.frombuffer(self.buffer, np.uint8)
         self.text_starts = np.zeros(len(parts) + 1, np.int64)
         np.cumsum([len(t) + 1 for t in parts], out=self.text_starts[1:])
-        inside = np.zeros(len(self.codes) + 1, np.int8)
+        inside = np.zeros(len(self.codes) + 1, np.uint8)
         inside[1:] = is_word[self.codes]
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        self.starts, self.ends = edges[::2], edges[1::2]
+        if is_word.dtype == bool:
+            edges = np.flatnonzero(inside[1:] != inside[:-1])
+            self.starts, self.ends = edges[::2], edges[1::2]
+        else:
+            edges = np.flatnonzero(((inside[1:] == 0) != (inside[:-1] == 0)) | (inside[1:] ^ inside[:-1] == 3))
+            begins = np.flatnonzero(inside[1:][edges])
+            self.starts, self.ends = edges[begins], edges[begins + 1]
         self.bounds = np.searchsorted(self.starts, self.text_starts)
 
     def __len__(self) -> int:
