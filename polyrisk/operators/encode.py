@@ -98,11 +98,16 @@ def encode(clean: DataFrame, encoder: OneHot, labelled: bool,
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means and population deviations of each array position."""
+    """Row count, means, population deviations and range of each array position."""
 
     n: int
     mean: np.ndarray
     std: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def at(self, positions: Sequence[int]) -> Moments:
+        return Moments(self.n, *(a[positions] for a in (self.mean, self.std, self.low, self.high)))
 
     @property
     def divisor(self) -> np.ndarray:
@@ -116,34 +121,41 @@ def moments_by_group(df: DataFrame, array_col: str, group_col: str | None = None
     One distributed pass with MLlib's vector summarizer (a partial aggregate);
     only p numbers per group reach the driver.
     """
-    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(array_col))
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector(array_col))
     # a constant key instead of a global aggregate: empty input gives no row
     # rather than a summary of nothing
     grouped = df.groupBy(group_col) if group_col else df.groupBy(F.lit(0).alias("_all"))
     cols = [group_col] if group_col else []
     rows = grouped.agg(summary.alias("s")).select(
         *cols, F.col("s.count").alias("n"),
-        vector_to_array("s.mean").alias("mean"), vector_to_array("s.variance").alias("var")).collect()
+        vector_to_array("s.mean").alias("mean"), vector_to_array("s.variance").alias("var"),
+        vector_to_array("s.min").alias("low"), vector_to_array("s.max").alias("high")).collect()
     out = {}
     for r in rows:
         n = int(r["n"])
         var = np.asarray(r["var"], dtype=float) * ((n - 1) / n if n > 0 else 0.0)
-        out[r[group_col] if group_col else None] = Moments(n, np.asarray(r["mean"], dtype=float),
-                                                           np.sqrt(np.maximum(var, 0.0)))
+        low, high = np.asarray(r["low"], dtype=float), np.asarray(r["high"], dtype=float)
+        out[r[group_col] if group_col else None] = Moments(
+            n, np.asarray(r["mean"], dtype=float), np.where(low == high, 0.0, np.sqrt(np.maximum(var, 0.0))), low, high)
     return out
 
 
 def combine_moments(parts: Sequence[Moments]) -> Moments:
-    """Pooled moments of disjoint groups (parallel variance formula)."""
+    """Pooled moments of disjoint groups (parallel variance formula).
+
+    A position with one value throughout has deviation 0 exactly, not the
+    rounding error of the formula.
+    """
     n = sum(p.n for p in parts)
     mean = sum(p.n * p.mean for p in parts) / n
     m2 = sum(p.n * (p.std ** 2) + p.n * (p.mean - mean) ** 2 for p in parts)
-    return Moments(n, mean, np.sqrt(np.maximum(m2 / n, 0.0)))
+    low, high = np.min([p.low for p in parts], axis=0), np.max([p.high for p in parts], axis=0)
+    return Moments(n, mean, np.where(low == high, 0.0, np.sqrt(np.maximum(m2 / n, 0.0))), low, high)
 
 
 def fit_moments(df: DataFrame, array_col: str = "features") -> Moments:
     """Moments over all rows; with no rows, n = 0 and empty arrays."""
-    return moments_by_group(df, array_col).get(None, Moments(0, np.zeros(0), np.zeros(0)))
+    return moments_by_group(df, array_col).get(None, Moments(0, *[np.zeros(0)] * 4))
 
 
 def standardize(df: DataFrame, moments: Moments, array_col: str = "features",

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyrisk.functions.columns import dot, sigmoid
-from polyrisk.operators.encode import Moments, combine_moments, moments_by_group
+from polyrisk.operators.encode import combine_moments, moments_by_group
 from polyrisk.operators.moments import arrow_matrix, arrow_vector, sum_partials
 
 
@@ -102,7 +102,7 @@ def _fold_stats(df: DataFrame, x_col: str, label: str, fold_col: str | None, gro
 
 def _setup(spec: LogisticSpec, stats: dict, p: int):
     cols = np.arange(p) if spec.columns is None else np.asarray(spec.columns, dtype=int)
-    parts = {k: Moments(m.n, m.mean[cols], m.std[cols]) for k, m in stats.items()
+    parts = {k: m.at(cols) for k, m in stats.items()
              if (spec.holdout_fold is None or k[0] != spec.holdout_fold)
              and (spec.group is None or k[2] == spec.group)}
     p = len(cols)
@@ -189,6 +189,9 @@ def fit_logistic(df: DataFrame, specs: Sequence[LogisticSpec], x_col: str = "x",
             st["prev"], st["f_prev"], st["step"] = th.copy(), f_val, step
             theta[k] = th + step
 
+    open_fits = [k for k in theta if not state[k]["done"]]
+    if open_fits:
+        raise RuntimeError(f"no optimum after {max_iter} steps for {open_fits}")
     fits = {}
     for s in specs:
         su, th = setups[s.key], theta[s.key]

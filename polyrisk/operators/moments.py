@@ -110,11 +110,16 @@ def grouped_gram(df: DataFrame, array_col: str, group_col: str | None, groups: S
 def pooled_covariance(parts: Sequence[tuple[int, np.ndarray, np.ndarray]], ddof: int = 0):
     """Mean and covariance of the union of groups from their shifted sums.
 
-    Returns (n, mean_minus_shift, covariance).
+    Returns (n, mean_minus_shift, covariance). A column that is constant in
+    these groups has variance 0 exactly: what the subtraction leaves of its
+    squared distance from the shift is rounding error.
     """
     n = sum(p[0] for p in parts)
     s1 = sum(p[1] for p in parts)
     s2 = sum(p[2] for p in parts)
     m = s1 / n
     cov = (s2 - n * np.outer(m, m)) / (n - ddof)
+    flat = np.diag(cov) <= 1e-12 * np.diag(s2) / n
+    cov[flat, :] = 0.0
+    cov[:, flat] = 0.0
     return n, m, (cov + cov.T) / 2

@@ -10,6 +10,7 @@ overwrite their outputs, so the same input always leaves the same tables.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from itertools import product
 
@@ -59,17 +60,26 @@ def candidate_grid(grid: dict) -> list[dict]:
     return [dict(zip(names, combo)) for combo in product(*[grid[n] for n in names])]
 
 
+def search_key(ts, threshold: float, k: int) -> str:
+    """Fingerprint of everything that the fold results of a search depend on besides the candidate."""
+    rows = ts.encoded.agg(F.count(F.lit(1)), F.sum(F.xxhash64(LAYOUT.id_col, LAYOUT.label_col, "features")
+                                                   .cast("decimal(38,0)"))).first()
+    return hashlib.sha256(json.dumps([*map(str, rows), list(ts.names), threshold, k]).encode()).hexdigest()[:24]
+
+
 def grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None, threshold: float = 0.5175,
                 k: int = 5, out_dir: str | None = None, ts=None) -> DataFrame:
     """Cross-validate every C candidate (balanced, standardized), keep each fold's AUC, pick the best.
 
-    Each finished (candidate, fold) result is stored under ``out_dir`` keyed
-    by candidate, parameters and fold; a restart reads them, fits only what
-    is missing and returns the same output.
+    The results of a candidate are stored under ``out_dir`` as soon as its fits
+    are done, in a folder named by a fingerprint of the training rows, the threshold
+    and k. A restart with the same input fits only what is missing and returns
+    the same output; other rows or settings start anew.
     """
     grid = grid or {"C": list(PRODUCTION_C_GRID)}
     out = out_dir or work_dir(spark, "grid_search")
-    results_path = f"{out}/results"
+    ts = ts or training_set(spark, data_dir, persist=True)
+    results_path = f"{out}/results/{search_key(ts, threshold, k)}"
     cands = candidate_grid(grid)
     params_text = [json.dumps(c, sort_keys=True) for c in cands]
     done = set()
@@ -79,20 +89,20 @@ def grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None, th
     except Exception as exc:  # no results yet
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-    ts = ts or training_set(spark, data_dir, persist=True)
     missing = [(i, f) for i in range(1, len(cands) + 1) for f in range(k)
                if (i, params_text[i - 1], f) not in done]
     if missing:
         fd = folded_from(ts, k)
         kept = screened(ts, threshold)
         data = with_x(fd.rows, [p for p, _, _ in kept])
-        specs = [LogisticSpec(key=(i, f), c=float(cands[i - 1]["C"]), balanced=True, holdout_fold=f)
-                 for i, f in missing]
-        aucs = cv_fold_aucs(spark, data, specs, ["candidate", "_f"]).drop("_f")
-        text = F.element_at(F.array(*[F.lit(t) for t in params_text]), F.col("candidate").cast("int"))
-        new = aucs.select(F.col("candidate").cast("int"), text.alias("params"), F.col("fold").cast("int"), "auc")
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("candidate", "fold").parquet(results_path))
+        for i in sorted({i for i, _ in missing}):
+            specs = [LogisticSpec(key=(i, f), c=float(cands[i - 1]["C"]), balanced=True, holdout_fold=f)
+                     for j, f in missing if j == i]
+            aucs = cv_fold_aucs(spark, data, specs, ["candidate", "_f"])
+            new = aucs.select(F.col("candidate").cast("int"), F.lit(params_text[i - 1]).alias("params"),
+                              F.col("fold").cast("int"), "auc")
+            (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("candidate", "fold").parquet(results_path))
     stored = spark.read.parquet(results_path)
     current = spark.createDataFrame([(i + 1, t) for i, t in enumerate(params_text)], "candidate int, params string")
     rows = stored.join(current, ["candidate", "params"]).filter(F.col("fold") < k)

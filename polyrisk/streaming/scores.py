@@ -108,33 +108,18 @@ def stream_daily_counts(spark: SparkSession, source: str, out_dir: str, lateness
                         file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Rows scored per run and UTC day; rows logged more than the lateness after scoring count as late.
 
-    On-time rows go through an event-time window aggregation whose state is
-    dropped once the watermark (max scored_at minus the lateness) passes a
-    day, so state is bounded by the lateness. Because the log arrives in
-    logged_at order, an on-time row is never behind the watermark. Late rows
-    are counted per batch (no state) into their own sink.
+    Every batch counts its rows per run and day window and writes the counts to a sink
+    of its own; the counts add up whatever the arrival order, and no state is kept.
     """
-    lateness = F.unix_micros("logged_at") - F.unix_micros("scored_at") > F.lit(lateness_hours * 3_600_000_000)
-    stream = log_stream(spark, source, file_glob, max_files)
-    on_time = (stream.filter(~lateness).withWatermark("scored_at", f"{lateness_hours} hours")
-               .groupBy("run_id", F.window("scored_at", "1 day").alias("w"))
-               .agg(F.count(F.lit(1)).alias("on_time")))
-    on_dir, late_dir = f"{out_dir}/on_time", f"{out_dir}/late"
-
-    def keep_on_time(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("run_id", F.to_date(F.col("w.start")).alias("day"), "on_time",
-                                 F.lit(batch_id).alias("batch")), on_dir, batch_id)
-
-    def keep_late(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.filter(lateness).groupBy("run_id", F.to_date("scored_at").alias("day"))
-                    .agg(F.count(F.lit(1)).alias("late")), late_dir, batch_id)
-
-    _run(on_time.writeStream.outputMode("update").foreachBatch(keep_on_time), f"{out_dir}/_checkpoint_on_time")
-    _run(stream.writeStream.foreachBatch(keep_late), f"{out_dir}/_checkpoint_late")
-    on = read_batches(spark, on_dir, "run_id bigint, day date, on_time bigint, batch bigint")
-    on = on.groupBy("run_id", "day").agg(F.max_by("on_time", "batch").alias("on_time"))
-    late = read_batches(spark, late_dir, "run_id bigint, day date, late bigint") \
-        .groupBy("run_id", "day").agg(F.sum("late").alias("late"))
-    both = on.join(late, ["run_id", "day"], "full")
-    return both.select("run_id", "day", F.coalesce("on_time", F.lit(0)).cast("bigint").alias("on_time"),
-                       F.coalesce("late", F.lit(0)).cast("bigint").alias("late"))
+    late = F.unix_micros("logged_at") - F.unix_micros("scored_at") > F.lit(lateness_hours * 3_600_000_000)
+    counts_dir = f"{out_dir}/counts"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("run_id", F.window("scored_at", "1 day").alias("w")).agg(
+            F.count(F.when(late, 1)).alias("late"), F.count(F.lit(1)).alias("n"))
+        write_batch(days.select("run_id", F.to_date("w.start").alias("day"), (F.col("n") - F.col("late")).alias("on_time"),
+                                "late"), counts_dir, batch_id)
+
+    _run(log_stream(spark, source, file_glob, max_files).writeStream.foreachBatch(count), f"{out_dir}/_checkpoint")
+    counts = read_batches(spark, counts_dir, "run_id bigint, day date, on_time bigint, late bigint")
+    return counts.groupBy("run_id", "day").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))

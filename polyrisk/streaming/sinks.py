@@ -18,6 +18,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def table_files(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file pattern under which a stream finds a table: a folder of part files, or one file."""
+    fs, p = _fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return path, "*.parquet"
+    folder, _, name = path.rpartition("/")
+    return folder, name
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
