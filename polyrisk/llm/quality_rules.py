@@ -49,9 +49,9 @@ def stuttering(text: bytes) -> bool:
 
 
 def repeated_lines(text: bytes) -> bool:
-    """More than three in ten lines that have words repeat an earlier line."""
+    """More than half of the lines that have words repeat an earlier line."""
     lines = [x for x in text.split(b"\n") if x.strip(_BLANKS)]
-    return 10 * (len(lines) - len(set(lines))) > 3 * len(lines)
+    return 2 * (len(lines) - len(set(lines))) > len(lines)
 
 
 def odd_word_length(text: bytes) -> bool:
