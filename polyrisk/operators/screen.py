@@ -28,8 +28,10 @@ def feature_auc(encoded: DataFrame, names: Sequence[str], label: str,
                 buckets: int = 64) -> DataFrame:
     """AUC of every feature used alone as a score: [extra keys,] feature, position, positives, negatives, auc."""
     long = long_features(encoded, names, array_col, extra=[label, *extra_keys])
-    keys = [*extra_keys, "feature", "position"]
-    return grouped_auc(long, keys, "value", label, buckets=buckets)
+    # Positions are grouped and shuffled; the names come back at the end.
+    aucs = grouped_auc(long, [*extra_keys, "position"], "value", label, buckets=buckets)
+    name = F.array(*[F.lit(n) for n in names])[F.col("position") - 1]
+    return aucs.select(*extra_keys, name.alias("feature"), "position", "positives", "negatives", "auc")
 
 
 def feature_auc_binned(encoded: DataFrame, names: Sequence[str], label: str, bins: int = 2048,

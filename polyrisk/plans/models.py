@@ -26,6 +26,7 @@ from polyrisk.functions.columns import invalid_probability, pick
 from polyrisk.layout import DEFAULT_LAYOUT
 from polyrisk.operators import encode, screen, split
 from polyrisk.operators.auc import grouped_auc, roc_curve
+from polyrisk.operators.fold_screen import complement_auc
 from polyrisk.operators.logistic import LogisticSpec, fit_logistic, model_table, table_probability
 from polyrisk.plans.cohort import TrainingSet, clean_test, training_set
 
@@ -193,15 +194,11 @@ def honest_cv_auc(spark: SparkSession, data_dir: str, c: float = 2.0, threshold:
                   k: int = 5) -> DataFrame:
     """Cross-validation with screening refitted on each fold's training rows.
 
-    Feature AUCs for every fold complement come from one grouped AUC job: each
-    row is replicated to the k - 1 complements it belongs to.
+    Feature AUCs for every fold complement come from one table of counts per fold.
     """
     fd = folded_training(spark, data_dir, k)
     names = fd.ts.names
-    comp = fd.rows.select(F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
-                                             lambda f: f != F.col("fold"))).alias("excluded"),
-                          F.col("y").alias(LAYOUT.label_col), "features")
-    aucs = screen.feature_auc(comp, names, LAYOUT.label_col, extra_keys=["excluded"])
+    aucs = complement_auc(fd.rows, names, "y", k).withColumnRenamed("fold", "excluded")
     kept = aucs.filter(F.col("auc").isNotNull() & ~F.isnan("auc") & (F.col("auc") >= threshold)) \
         .select("excluded", "position").collect()
     per_fold = {f: sorted(int(r["position"]) - 1 for r in kept if r["excluded"] == f) for f in range(k)}
