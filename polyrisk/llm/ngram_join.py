@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyrisk.llm.components import connected_components
-from polyrisk.llm.texts import map_texts, text_table
+from polyrisk.llm.texts import map_texts, text_table, with_small
 from polyrisk.llm.wordarrays import SPACED_FOLDED, Words, mix, run_hashes
 from polyrisk.session import work_dir
 
@@ -30,7 +30,6 @@ PERCENT = 90             # least share of the union that two linked sets have in
 CELL_WORDS = 2_000_000   # words of text that one task joins at a time; larger clusters are joined in blocks
 STEP = 8                 # n-grams per tree level
 FRONTIER = 2_000_000     # (set, tree node) pairs that are followed at a time
-BROADCAST_ROWS = 2_000_000
 
 
 def ngram_sets(texts: list[bytes | None], size: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -197,12 +196,6 @@ def join_cell(cell: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
                          "root": node[[find(i) for i in linked.tolist()]] if len(linked) else node[linked]})
 
 
-def with_small(rows: DataFrame, other: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join a written table, which is broadcast only if it has at most ``BROADCAST_ROWS`` rows."""
-    small = other.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return rows.join(F.broadcast(other) if small else other, on, how)
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     size: int = SIZE, percent: int = PERCENT, cell_words: int = CELL_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every document.

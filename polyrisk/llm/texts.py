@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from polyrisk.llm.wordarrays import GROUP_BYTES, groups
 
+BROADCAST_ROWS = 2_000_000
+
 
 def text_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and the text alone, so that no other column can clash with a result."""
@@ -72,6 +74,12 @@ def held_out(doc_id: Column | str) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id) % 5 == 0
 
 
+def with_small(rows: DataFrame, other: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a table that is cheap to count, which is broadcast only if it has at most ``BROADCAST_ROWS`` rows."""
+    small = other.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(other) if small else other, on, how)
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int | None,
                   max_bytes: int | None = None, per_class: bool = False) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` (0 or 1) of labelled documents that are not held out.
@@ -86,7 +94,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label_col: str, max_rows:
              .groupBy("doc_id").agg(F.max("label").alias("label")))
     texts = text_table(docs).where(F.col("doc_id").isNotNull())
     if max_rows is None:
-        return texts.join(known, "doc_id")
+        return with_small(texts, known, "doc_id")
 
     def draw(rows: DataFrame, n: int) -> DataFrame:
         return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
