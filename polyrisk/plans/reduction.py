@@ -56,7 +56,7 @@ def components_for_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest components whose cumulative variance reaches each target."""
     cum = cumulative_variance(spark, data_dir)
     targets = spark.createDataFrame([(t,) for t in TARGETS], "target double")
-    hit = targets.join(cum, cum["cumulative"] >= targets["target"] - 1e-12)
+    hit = targets.join(cum, cum["cumulative"] >= targets["target"])
     return hit.groupBy("target").agg(F.min_by(F.struct("component", "cumulative"), "component").alias("m")) \
         .select("target", F.col("m.component").alias("components"), F.col("m.cumulative").alias("cumulative"))
 
