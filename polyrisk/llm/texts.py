@@ -80,21 +80,20 @@ def with_small(rows: DataFrame, other: DataFrame, on: str, how: str = "inner") -
     return rows.join(F.broadcast(other) if small else other, on, how)
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int | None,
+def training_rows(docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int,
                   max_bytes: int | None = None, per_class: bool = False) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` (0 or 1) of labelled documents that are not held out.
 
-    With ``max_rows`` the rows with the smallest id hashes are taken, a sample
-    that does not depend on file order; ``per_class`` takes half of them from
-    each class. Texts above ``max_bytes`` are not drawn. Null labels and ids
-    are passed over.
+    The ``max_rows`` labels with the smallest id hashes are taken, a sample that
+    does not depend on file order; ``per_class`` takes half of them from each
+    class. Texts above ``max_bytes`` are not drawn. Null labels and ids are
+    passed over. The drawn labels are bounded, so they are broadcast and no text
+    is shuffled.
     """
     known = (labels.select(F.col("doc_id"), F.col(label_col).cast("int").alias("label"))
              .where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
              .groupBy("doc_id").agg(F.max("label").alias("label")))
     texts = text_table(docs).where(F.col("doc_id").isNotNull())
-    if max_rows is None:
-        return with_small(texts, known, "doc_id")
 
     def draw(rows: DataFrame, n: int) -> DataFrame:
         return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)

@@ -2,8 +2,8 @@
 
 A text is the set of its n-grams, hashed to a fixed number of slots. Every slot
 is scaled by its log-count ratio between toxic and other labelled texts, and a
-logistic regression is fitted on the scaled slots. The counts behind the ratios
-cover all labelled training documents and are summed by Spark.
+logistic regression is fitted on the scaled slots. Ratios and regression weights
+come from labelled samples of bounded size; Spark sums the counts behind the ratios.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from polyrisk.llm.texts import held_out, keep_texts, map_texts, text_groups, tex
 SIZES = (3, 4, 5)    # characters per n-gram
 SLOT_BITS = 20
 KEPT_SLOTS = 1 << 12    # slots with the clearest ratios; the others have no weight
+RATIO_ROWS = 200_000    # labelled rows behind the log-count ratios
 SAMPLE_ROWS = 10000     # labelled rows behind the regression weights
 MIN_TEXTS = 3           # a slot seen in fewer labelled texts is ignored
 TOXIC_AT = 0.5
@@ -102,13 +103,14 @@ def slot_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return toxic[:-1], rest[:-1], np.array([toxic[-1], rest[-1]])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Ratios from all labelled training documents, weights from at most ``sample_rows`` of them.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, ratio_rows: int = RATIO_ROWS,
+                 sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Ratios from at most ``ratio_rows`` labelled training documents, weights from at most ``sample_rows`` of them.
 
     Held-out documents are not used. With labels of one kind only, or none,
     every text gets the same score on that side (no labels: not toxic).
     """
-    toxic, rest, texts = slot_counts(training_rows(docs, labels, "toxic", None))
+    toxic, rest, texts = slot_counts(training_rows(docs, labels, "toxic", ratio_rows))
     if texts.min() == 0:
         return ToxicityModel(np.zeros(1 << SLOT_BITS, np.float32), 4.0 if texts[0] else -4.0)
     share_toxic, share_rest = (toxic + 0.5) / (texts[0] + 1), (rest + 0.5) / (texts[1] + 1)
