@@ -169,8 +169,12 @@ def _level(k: int, sizes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, n
 
 def join_cell(cell: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
     """Links of the sets in one cell: per linked set the documents it links with, and the smallest set it is connected to."""
-    cell = cell.drop_duplicates("node")
-    sets, _ = ngram_sets([t.encode("utf-8", "replace") for t in cell["text"]], size)
+    cell = cell.drop_duplicates(["node", "text"])
+    sets, _ = ngram_sets([t.encode("utf-8", "replace") for t in cell["text"].fillna("")], size)
+    # Texts came by document id; where an id repeats, only the text of the node counts.
+    own = pd.Series([set_hash(s) for s in sets], cell.index, "int64") == cell["node"]
+    own &= ~cell["node"].where(own).duplicated()
+    sets, cell = [s for s, keep in zip(sets, own) if keep], cell[own]
     node, copies, block = cell["node"].to_numpy(), cell["copies"].to_numpy(), cell["block"].to_numpy()
     links, root = np.zeros(len(sets), np.int64), list(range(len(sets)))
 
