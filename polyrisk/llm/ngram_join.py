@@ -72,20 +72,21 @@ class Parts:
             return np.zeros(0, np.int64)  # any difference would already be too much
         out = []
         for band in (self.band(size), self.band(size) + 1):
-            # Most n-grams in which two linked sets of this band can differ. With two parts more than
-            # that, two parts are equal, so one empty part can be left out.
+            # Most n-grams in which two linked sets of this band can differ. All other parts are equal,
+            # at least one more than the spare ones. Each set leaves out as many parts as are spare, those
+            # with the fewest n-grams first. Equal parts rank alike in both sets, so the highest of them stays
+            # in both, while empty parts and single common phrases do not bring unlike texts together.
             differ = 2 * (self.edges[band + 1] - 1) * (100 - self.percent) // (100 + self.percent)
-            parts = differ + 2
+            spare = 1 + differ // 2
+            parts = differ + 1 + spare
             part = (grams % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            filled, first = np.unique(part[order], return_index=True)
+            count = np.bincount(part, minlength=parts)
+            filled = np.flatnonzero(count)
             total = np.zeros(parts, np.uint64)
-            total[filled] = np.add.reduceat(mix(grams[order]), first)
-            if len(filled) >= parts - 1:
-                total, number = total[filled], filled
-            else:
-                number = np.arange(parts)
-            out.append(mix(total ^ mix(np.uint64(band << 32) + number.astype(np.uint64))))
+            total[filled] = np.add.reduceat(mix(grams[np.argsort(part, kind="stable")]),
+                                            (np.cumsum(count) - count)[filled])
+            hashes = mix(total ^ mix(np.uint64(band << 32) + np.arange(parts, dtype=np.uint64)))
+            out.append(hashes[np.lexsort((hashes, count))[spare:]])
         return np.concatenate(out).view(np.int64)
 
 
@@ -268,11 +269,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.when(has, F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).otherwise(0).alias("n_links"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """The document with the smallest id of every near-duplicate group, with all its columns.
 
     Rows that share an id are one document. Rows without an id stay.
     """
     folder = work_dir(docs.sparkSession, "ngram_join", unique=True)
-    near_duplicates(docs).where("doc_id > component_id").select("doc_id").distinct().write.parquet(f"{folder}/dropped")
+    found = near_duplicates(docs, size=size, percent=percent)
+    found.where("doc_id > component_id").select("doc_id").distinct().write.parquet(f"{folder}/dropped")
     return with_small(docs, docs.sparkSession.read.parquet(f"{folder}/dropped"), "doc_id", "left_anti")
