@@ -80,6 +80,11 @@ class WindowTable:
         return found
 
 
+def word_list(text: bytes | None) -> list[bytes]:
+    words = Words([text], ALNUM)
+    return [words.buffer[a:b] for a, b in zip(words.starts.tolist(), words.ends.tolist())]
+
+
 def window_tables(items: Sequence[tuple[str | None, bytes | None]], window: int = WINDOW) -> list[WindowTable]:
     """Search tables for the items' windows, one per window length.
 
@@ -87,8 +92,7 @@ def window_tables(items: Sequence[tuple[str | None, bytes | None]], window: int
     """
     by_length: dict[int, dict[bytes, list[str]]] = defaultdict(lambda: defaultdict(list))
     for name, text in items:
-        words = Words([text], ALNUM)
-        parts = [words.buffer[a:b] for a, b in zip(words.starts.tolist(), words.ends.tolist())]
+        parts = word_list(text)
         length = min(window, len(parts))
         for i in range(len(parts) - length + 1 if length else 0):
             names = by_length[length][b" ".join(parts[i:i + length])]
@@ -172,13 +176,27 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
 
 
 def keep_unseen(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without any benchmark window, with all their columns."""
+    """The documents without a benchmark passage, with all their columns.
+
+    A passage is ``window`` consecutive words of an item. The words of a shorter item can
+    stand in any text by chance, so it rejects a document only if it is the whole text.
+    """
     for block in benchmark_blocks(benchmark, "item_id", "text", BLOCK_BYTES):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def start(shared=shared):
             tables = window_tables(shared.value, window)
-            return lambda some: np.diff(find_overlap(some, tables)[1].offsets.to_numpy()) == 0
+            passages = [table for table in tables if table.length == window]
+            short = {text for table in tables if table.length < window for text in table.windows}
+
+            def unseen(some: list[bytes | None]) -> np.ndarray:
+                n_words, hit_words, _ = find_overlap(some, passages)
+                clean = np.diff(hit_words.offsets.to_numpy()) == 0
+                for i in np.flatnonzero(n_words < window).tolist() if short else ():
+                    clean[i] = b" ".join(word_list(some[i])) not in short
+                return clean
+
+            return unseen
 
         docs = keep_texts(docs, start)
     return docs

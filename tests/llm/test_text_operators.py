@@ -97,7 +97,14 @@ def test_benchmark_windows(spark, docs, texts, empty, block_bytes):
         assert (row.n_words, row.hit_words, row["items"]) == (len(words), sorted(hit), sorted(names))
     clean = decontaminate.keep_unseen(docs, bench)
     assert clean.columns == docs.columns
-    assert {r.doc_id for r in clean.collect()} == {k for k, r in found.items() if not r.hit_words}
+    # Items below ten words reject a document only as its whole text.
+    passages = [(name, item) for name, item in items if len(ALNUM.findall(folded(item))) >= 10]
+    short = [own for _, item in items if 0 < len(own := ALNUM.findall(folded(item))) < 10]
+    long_hits = by_id(decontaminate.find_benchmark(docs, spark.createDataFrame(passages, bench.schema)))
+    whole = {7 * i % 1009 for i, text in enumerate(texts) if ALNUM.findall(folded(text)) in short}
+    kept = {r.doc_id for r in clean.collect()}
+    assert kept == {k for k, r in long_hits.items() if not r.hit_words} - whole
+    assert whole and any(found[k].hit_words for k in kept)
     assert decontaminate.find_benchmark(empty, bench).count() == 0
 
 
