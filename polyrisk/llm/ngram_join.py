@@ -245,8 +245,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = clusters.join(weight, "root").select(
         F.col("rep").alias("doc_id"), "node", "copies", "root", "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
-    members = stored(members.where("doc_id is not null"), "members")
-    cells = (with_small(texts, members, "doc_id")
+    members = stored(members, "members")
+    found = with_small(texts, members.where("doc_id is not null"), "doc_id").drop("doc_id")
+    unnamed = members.where("doc_id is null").drop("doc_id")
+    if not unnamed.isEmpty():
+        # These sets stand only in rows without an id, so their texts are found by the hash of the set.
+        def start_nodes():
+            return lambda some: [[set_hash(s) for s in ngram_sets(some, size)[0]]]
+
+        hashed = map_texts(texts.where("doc_id is null").select(F.col("text").alias("doc_id"), "text"), start_nodes,
+                           [("node", pa.int64(), "long")]).withColumnRenamed("doc_id", "text")
+        one_each = with_small(hashed, unnamed.select("node"), "node").groupBy("node").agg(F.min("text").alias("text"))
+        found = found.unionByName(with_small(one_each, unnamed, "node"))
+    cells = (found
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("node", "text", "copies", "block", "root", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
