@@ -281,11 +281,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, with all its columns.
+    """One document of every near-duplicate group, the one with the smallest id, with all its columns.
 
-    Rows that share an id are one document. Rows without an id stay.
+    Rows are one document if both id and text are equal, and one of them stays. A row
+    without an id stays only if no row of its group has one.
     """
-    folder = work_dir(docs.sparkSession, "ngram_join", unique=True)
-    found = near_duplicates(docs, size=size, percent=percent)
-    found.where("doc_id > component_id").select("doc_id").distinct().write.parquet(f"{folder}/dropped")
-    return with_small(docs, docs.sparkSession.read.parquet(f"{folder}/dropped"), "doc_id", "left_anti")
+    spark = docs.sparkSession
+    folder = work_dir(spark, "ngram_join", unique=True)
+    key = "_document"  # ordered by id, with missing ids last
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                          F.xxhash64("text").alias("text_hash")))
+    found = near_duplicates(keyed, key, size=size, percent=percent)
+    (found.groupBy("doc_id").agg(F.max(F.col("doc_id") > F.col("component_id")).alias("dropped"), F.count("*").alias("n"))
+     .where("dropped or n > 1").select(F.col("doc_id").alias(key), "dropped").write.parquet(f"{folder}/decided"))
+    decided = spark.read.parquet(f"{folder}/decided")
+    kept = with_small(keyed, decided.select(key), key, "left_anti")
+    repeated = decided.where("not dropped").select(key)
+    if not repeated.isEmpty():
+        kept = kept.unionByName(with_small(keyed, repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
