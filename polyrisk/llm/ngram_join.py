@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polyrisk.llm.components import connected_components
@@ -231,14 +231,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ("n_shingles", pa.int64(), "long"), ("n_words", pa.int64(), "long"), ("node", pa.int64(), "long"),
         ("parts", pa.list_(pa.int64()), "array<long>")]), "described")
 
-    # One row per distinct set. Copies fold together before they are shuffled.
+    # One row per distinct set.
     worded = described.where("n_shingles > 0")
     nodes = worded.groupBy("node").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"),
                                        F.max("n_words").alias("n_words"))
-    keys = (worded.where(F.size("parts") > 0).groupBy("node").agg(F.max("parts").alias("parts"))
-            .select("node", F.explode("parts").alias("part")))
-    met = keys.groupBy("part").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    edges = stored(keys.join(met, "part").where("node > a").select("a", F.col("node").alias("b")).distinct(), "edges")
+    copied = stored(nodes.where("copies > 1").select("node", "rep", "copies"), "copied")
+
+    # Only copies have to be folded, so the parts of all other sets are shuffled once, to meet their equals.
+    parted = worded.where(F.size("parts") > 0).select("node", "parts")
+    single = with_small(parted, copied.select("node"), "node", "left_anti")
+    folded = with_small(parted, copied.select("node"), "node", "left_semi").groupBy("node").agg(F.max("parts").alias("parts"))
+    keys = single.unionByName(folded).select("node", F.explode("parts").alias("part"))
+    edges = stored(keys.withColumn("a", F.min("node").over(Window.partitionBy("part"))).where("node > a")
+                   .select("a", F.col("node").alias("b")).distinct(), "edges")
     clusters = stored(connected_components(edges).join(nodes, "node"), "clusters")
 
     weight = clusters.groupBy("root").agg(F.ceil(F.sum("n_words") / cell_words).alias("blocks"))
@@ -270,7 +275,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     others = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = stored(linked.join(least, "root").join(others, "node").select("node", "component", "links"), "components")
 
-    copied = stored(nodes.where("copies > 1").select("node", "rep", "copies"), "copied")
     rows = with_small(with_small(described.select("doc_id", "n_shingles", "node"), copied, "node", "left"),
                       linked, "node", "left")
     has = F.col("n_shingles") > 0
