@@ -1,7 +1,7 @@
 """Corpus jobs: each operator over the whole table it is made for.
 
 Every job takes a session and the folder with the tables ``documents``,
-``labels``, ``benchmark`` and ``pages``. Tokenizer files are read from the folder
+``labels``, ``benchmark``, ``pages`` and ``embeddings``. Tokenizer files are read from the folder
 that the environment variable TOKENIZER_DIR names, unless one is given.
 """
 
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyrisk.layout import table_path
-from polyrisk.llm import (byte_bpe, byte_cnn, decontaminate, license_scan, ngram_join, quality_rules, token_files,
-                          toxicity, unigram_counts, warc)
+from polyrisk.llm import (byte_bpe, byte_cnn, decontaminate, license_scan, line_dedup, ngram_join, quality_rules,
+                          token_files, toxicity, unigram_counts, warc, whitening)
 from polyrisk.session import work_dir
 
 END_OF_DOCUMENT = 2
@@ -94,3 +94,14 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and the verdict of the rule cascade for every document."""
     return quality_rules.judge_quality(_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that each document loses because an earlier document has them, and a digest of the rest."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
