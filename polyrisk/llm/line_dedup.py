@@ -42,16 +42,19 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     # Texts are told apart by their hash too, as an id may stand on several rows.
     key = F.xxhash64("text").alias("text_hash")
-    path = work_dir(spark, "line_dedup", unique=True) + "/lines"
+    folder = work_dir(spark, "line_dedup", unique=True)
     (texts.select("doc_id", key, F.posexplode(F.split("text", "\n")).alias("position", "line"))
      .withColumn("line", normalised(F.col("line"))).where(F.char_length("line") >= least_chars)
-     .select("doc_id", "text_hash", "position", F.xxhash64("line").alias("line_hash")).write.parquet(path))
-    lines = spark.read.parquet(path)
+     .select("doc_id", "text_hash", "position", F.xxhash64("line").alias("line_hash")).write.parquet(f"{folder}/lines"))
+    lines = spark.read.parquet(f"{folder}/lines")
 
-    shared = (lines.groupBy("line_hash")
-              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                   F.bool_or(F.col("doc_id").isNull()).alias("unnamed"))
-              .where("last > first or (unnamed and first is not null)").select("line_hash", "first"))
+    # Written, so that both sides of the next join are shuffled for it and Spark can split a line that very many texts hold.
+    (lines.groupBy("line_hash")
+     .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+          F.bool_or(F.col("doc_id").isNull()).alias("unnamed"))
+     .where("last > first or (unnamed and first is not null)").select("line_hash", "first")
+     .write.parquet(f"{folder}/shared"))
+    shared = spark.read.parquet(f"{folder}/shared")
     dropped = (lines.join(shared, "line_hash").where("doc_id is null or doc_id > first")
                .groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("dropped")))
     found = texts.withColumn("text_hash", key).alias("t").join(
