@@ -9,7 +9,6 @@ index, so a reader can fetch the metadata alone or the tokens of a few documents
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,12 +19,12 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from polyrisk.llm.texts import text_groups, text_table
-from polyrisk.llm.wordarrays import PIECES_FOLDED, SPACED, Words, distinct, take_runs
+from polyrisk.llm.wordarrays import PIECES_FOLDED, SPACED, Words, distinct
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 5000
-CACHED_WORDS = 600_000     # per Python worker
+KNOWN_WORDS = 3_000_000    # per Python worker, about 40 bytes each
 
 # Writer settings: version 2 pages use delta encoding where no dictionary is kept.
 _LAYOUT = {
@@ -41,13 +40,13 @@ _LAYOUT = {
 }
 
 
-
 class WordEncoder:
     """Encodes texts with a tokenizer that lower-cases and never joins characters across white space.
 
     Each distinct word (between ASCII white space, marks such as commas apart: they
     are token runs of their own) goes through the tokenizer once while it is
-    cached; a text is its words' ids in a row.
+    known; a text is its words' ids in a row. Known words are kept by 64-bit hash,
+    in sorted arrays.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -55,37 +54,62 @@ class WordEncoder:
 
         self.source = tokenizer_json, end_id
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.end = np.array([end_id], np.int32).tobytes()
-        self.words: dict[bytes, bytes] = {}
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Many words are encoded at once, with a token between them that no word contains.
+        self.tokenizer.add_special_tokens(["\n"])
+        self.border = self.tokenizer.token_to_id("\n")
+        self.end_id = end_id
+        self._forget()
 
     def __reduce__(self):
         return WordEncoder, self.source
 
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.first = self.size = np.zeros(0, np.int32)
+        self.ids, self.used = np.full(1 << 20, self.end_id, np.int32), 1
+
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by the end id, and the offsets of the texts."""
         words = Words(texts, PIECES_FOLDED)
         if any(name in words.buffer for name in self.added):
             words = Words(texts, SPACED)  # the names of added tokens count only as they are written
-        places, number = distinct(words.hashes())
-        names = [words.buffer[a:b] for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist())]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        self._learn([name for name in names if name not in self.words])
-        # The end id is one more word, after the last word of each text.
-        found = [*map(self.words.__getitem__, names), self.end]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        which = np.insert(number, words.bounds[1:], len(names))
-        ids, ends = take_runs(np.frombuffer(b"".join(found), np.int32), sizes, which)
+        hashes = words.hashes()
+        places, number = distinct(hashes)
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        at = np.searchsorted(self.known, hashes[places])
+        new = np.ones(len(places), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != hashes[places[inside]]
+        if new.any():
+            self._learn(words, hashes, places[new], at[new])
+            at = np.searchsorted(self.known, hashes[places])
+        # The end id, at the front of all known ids, is one more word after the last word of each text.
+        first, size = np.append(self.first[at], 0), np.append(self.size[at], 1)
+        which = np.insert(number, words.bounds[1:], len(places))
+        own = size[which]
+        ends = np.cumsum(own, dtype=np.int64)
+        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[which] - (ends - own), own)]
         last = words.bounds[1:] + np.arange(len(texts))
         return ids, np.concatenate([[0], ends[last]])
 
-    def _learn(self, words: list[bytes]) -> None:
-        for at in range(0, len(words), 10000):
-            some = words[at:at + 10000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(
-                    [w.decode("utf-8", "replace") for w in some], add_special_tokens=False)):
-                self.words[word] = array("i", found.ids).tobytes()
+    def _learn(self, words: Words, hashes: np.ndarray, places: np.ndarray, at: np.ndarray) -> None:
+        """Add the words at ``places``, whose hashes belong before ``at`` among the known ones."""
+        names = [words.buffer[a:b] for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist())]
+        chunks = [b"\n".join([*names[lo:lo + 1000], b""]).decode("utf-8", "replace") for lo in range(0, len(names), 1000)]
+        found = np.concatenate([np.array(e.ids, np.int32) for e in
+                                self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+        borders = np.flatnonzero(found == self.border)
+        sizes = np.diff(borders, prepend=-1) - 1
+        found = found[found != self.border]
+        if self.used + len(found) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(found)), np.int32)])
+        self.ids[self.used:self.used + len(found)] = found
+        self.known = np.insert(self.known, at, hashes[places])
+        self.first = np.insert(self.first, at, self.used + np.cumsum(sizes) - sizes)
+        self.size = np.insert(self.size, at, sizes)
+        self.used += len(found)
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, out: str, end_id: int,

@@ -30,8 +30,8 @@ SPACED = _byte_table("".join(chr(b) for b in range(128) if b != 0x20 and not 0x0
 SPACED_FOLDED = (SPACED[0], ALNUM[1])
 
 # The same, and marks after or before a letter or digit are words of their own. Borders
-# lie between classes 1 and 2; class 3 joins either.
-PIECES_FOLDED = (np.array([0 if not inside else 1 if chr(b).isalnum() and b < 128 else 2 if chr(b) in ".,;:!?" else 3
+# lie between classes 1 and 2; class 3 (apostrophes and all beyond ASCII) joins either.
+PIECES_FOLDED = (np.array([0 if not inside else 3 if b >= 128 or chr(b) == "'" else 1 if chr(b).isalnum() else 2
                            for b, inside in enumerate(SPACED[0])], np.uint8), ALNUM[1])
 
 _BASE = 0x9E3779B97F4A7C15 | 1
