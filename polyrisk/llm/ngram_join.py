@@ -12,12 +12,12 @@ below a tree node, and branches that cannot reach the threshold any more are cut
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyrisk.llm.components import connected_components
@@ -29,7 +29,7 @@ SIZE = 3                 # words per n-gram
 PERCENT = 90             # least share of the union that two linked sets have in common
 CELL_WORDS = 2_000_000   # words of text that one task joins at a time; larger clusters are joined in blocks
 STEP = 8                 # n-grams per tree level
-FRONTIER = 2_000_000     # (set, tree node) pairs that are followed at a time
+FRONTIER = 250_000       # (set, tree node) pairs that are followed at a time
 
 
 def ngram_sets(texts: list[bytes | None], size: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -201,6 +201,42 @@ def join_cell(cell: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
                          "root": node[[find(i) for i in linked.tolist()]] if len(linked) else node[linked]})
 
 
+def part_links(keys: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Edges ``a``-``b`` that connect all sets (``node``) which share a ``part``.
+
+    Rows lie sorted over the tasks, so a part that very many sets share is cut into
+    several ranges. In each range all sets hang on the first one; the first ones of
+    a part's ranges are connected afterwards.
+    """
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = first = None  # of the row before
+        for batch in batches:
+            parts, nodes = (batch.column(i).to_numpy() for i in (0, 1))
+            if not len(parts):
+                continue
+            new = np.append(True, parts[1:] != parts[:-1])
+            firsts = nodes[np.flatnonzero(new)]
+            if part == parts[0]:
+                firsts[0] = first
+            elif part is None:
+                yield links([parts[0]], firsts[:1], firsts[:1])
+            a = firsts[np.cumsum(new) - 1]
+            apart = a != nodes
+            yield links([None] * int(apart.sum()), a[apart], nodes[apart])
+            part, first = parts[-1], a[-1]
+        if part is not None:
+            yield links([part], [first], [first])
+
+    def links(parts, a, b) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (parts, a, b)], ["part", "a", "b"])
+
+    found = stored(keys.select("part", "node").repartitionByRange("part", "node").sortWithinPartitions("part", "node")
+                   .mapInArrow(link, "part long, a long, b long"), "part_links")
+    cut = found.where("part is not null").select("part", F.col("a").alias("b"))  # two rows per task at most
+    across = cut.join(cut.groupBy("part").agg(F.min("b").alias("a")), "part").where("a <> b")
+    return found.where("part is null").select("a", "b").unionByName(across.select("a", "b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     size: int = SIZE, percent: int = PERCENT, cell_words: int = CELL_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every document.
@@ -242,8 +278,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     single = with_small(parted, copied.select("node"), "node", "left_anti")
     folded = with_small(parted, copied.select("node"), "node", "left_semi").groupBy("node").agg(F.max("parts").alias("parts"))
     keys = single.unionByName(folded).select("node", F.explode("parts").alias("part"))
-    edges = stored(keys.withColumn("a", F.min("node").over(Window.partitionBy("part"))).where("node > a")
-                   .select("a", F.col("node").alias("b")).distinct(), "edges")
+    edges = stored(part_links(keys, stored), "edges")
     clusters = stored(connected_components(edges).join(nodes, "node"), "clusters")
 
     weight = clusters.groupBy("root").agg(F.ceil(F.sum("n_words") / cell_words).alias("blocks"))
