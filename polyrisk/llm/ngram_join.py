@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from polyrisk.llm.components import connected_components
 from polyrisk.llm.texts import map_texts, text_table, with_small
-from polyrisk.llm.wordarrays import SPACED_FOLDED, Words, mix, run_hashes
+from polyrisk.llm.wordarrays import SPACED_FOLDED, Words, groups, mix, run_hashes
 from polyrisk.session import work_dir
 
 SIZE = 3                 # words per n-gram
@@ -171,7 +171,10 @@ def _level(k: int, sizes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, n
 def join_cell(cell: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
     """Links of the sets in one cell: per linked set the documents it links with, and the smallest set it is connected to."""
     cell = cell.drop_duplicates(["node", "text"])
-    sets, _ = ngram_sets([t.encode("utf-8", "replace") for t in cell["text"].fillna("")], size)
+    texts = [t.encode("utf-8", "replace") for t in cell["text"].fillna("")]
+    sets = [own for lo, hi in groups([len(t) for t in texts]) for own in ngram_sets(texts[lo:hi], size)[0]]
+    del texts
+    cell = cell.drop(columns="text")
     # Texts came by document id; where an id repeats, only the text of the node counts.
     own = pd.Series([set_hash(s) for s in sets], cell.index, "int64") == cell["node"]
     own &= ~cell["node"].where(own).duplicated()
