@@ -27,12 +27,6 @@ def current_scores(log: DataFrame) -> DataFrame:
     return best.select("run_id", "id", "_b.fold", "_b.prob", "_b.scored_at", F.col("_b.logged_at"))
 
 
-def merge_current(table: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge new log rows into a current-scores table by the same rule (keyed upsert)."""
-    cols = ["run_id", "id", "fold", "prob", "scored_at", "logged_at"]
-    return current_scores(table.select(*cols).unionByName(updates.select(*cols)))
-
-
 def probability_check(log: DataFrame) -> DataFrame:
     """Per run: raw rows and counts of null, NaN and out-of-range probabilities."""
     p = F.col("prob")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +29,8 @@ def log_model_run(spark: SparkSession, data_dir: str, run_id: int = 1, c: float
 
     Training participants get the probability of the model that did not see
     their fold, scoring participants that of the final model. The rows are
-    checked, then written, and the run is registered last; a run that stopped
-    halfway is never registered, and a rerun replaces the run as a whole.
+    checked before anything is written. The run counts as registered once all
+    its rows are there; a rerun replaces the rows and the registration.
     """
     out = out_dir or work_dir(spark, "log_model_run")
     fd = folded_training(spark, data_dir, k)
@@ -48,23 +47,26 @@ def log_model_run(spark: SparkSession, data_dir: str, run_id: int = 1, c: float
         final.probability(pick("features", [p - 1 for p in positions])).alias("prob"))
     scored = train.unionByName(test).persist()
     check_probabilities(scored, "prob")
-    attempt = uuid.uuid4().hex
-    scored.withColumn("scored_at", F.current_timestamp()).write.parquet(f"{out}/model_scores/run_id={run_id}/attempt={attempt}")
-    scored.unpersist()
     settings = json.dumps({"C": c, "auc_threshold": threshold, "class_weight": "balanced", "folds": k}, sort_keys=True)
-    run = spark.createDataFrame([(run_id, "logistic_regression", settings, k, attempt)],
-                                "run_id bigint, model string, params string, n_folds int, attempt string")
-    run.withColumn("registered_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/model_runs")
+    run = spark.createDataFrame([("logistic_regression", settings, k)], "model string, params string, n_folds int").select(
+        "*", F.current_timestamp().alias("started_at"))
+
+    def register(complete: bool) -> None:
+        run.withColumn("complete", F.lit(complete)).write.mode("overwrite").parquet(f"{out}/model_runs/run_id={run_id}")
+
+    register(complete=False)  # a rerun that stops halfway leaves no run that counts
+    scored.withColumn("scored_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{out}/model_scores/run_id={run_id}")
+    register(complete=True)
+    scored.unpersist()
     return logged_run(spark, out, run_id)
 
 
 def logged_run(spark: SparkSession, out_dir: str, run_id: int) -> DataFrame:
     """The probabilities of a registered run: source, id, fold, prob."""
-    runs = spark.read.parquet(f"{out_dir}/model_runs").where(F.col("run_id") == run_id)
-    attempt = runs.agg(F.max_by("attempt", "registered_at")).first()[0]
-    if attempt is None:
+    runs = spark.read.parquet(f"{out_dir}/model_runs").where((F.col("run_id") == run_id) & F.col("complete"))
+    if runs.isEmpty():
         raise ValueError(f"run {run_id} is not registered")
-    return spark.read.parquet(f"{out_dir}/model_scores/run_id={run_id}/attempt={attempt}").select(*SCORE_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/model_scores").where(F.col("run_id") == run_id).select(*SCORE_COLUMNS)
 
 
 def explain_scores(spark: SparkSession, data_dir: str, k: int = 5, c: float = 2.0, threshold: float = 0.5175) -> DataFrame:

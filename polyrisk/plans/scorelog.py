@@ -10,15 +10,23 @@ from polyrisk.layout import DEFAULT_LAYOUT
 from polyrisk.operators import scorelog
 from polyrisk.operators.auc import binned_auc, grouped_auc, roc_curve
 from polyrisk.plans.cohort import clean_test, clean_train
+from polyrisk.session import work_dir
 from polyrisk.sources.scores import model_runs, score_log
+from polyrisk.streaming.score_table import merge_scores, read_current
 
 LAYOUT = DEFAULT_LAYOUT
 PRODUCTION_RUN = 4117
 
 
-def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current probability per (run, participant) from the whole log."""
-    return scorelog.current_scores(score_log(spark, data_dir)).select(*scorelog.CURRENT_COLUMNS)
+def latest_scores(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the log into the table of current probabilities per (run, participant) and return the table.
+
+    ``table_dir`` names a table that is kept between runs; running again on the same
+    log changes nothing. By default a new table is made.
+    """
+    table = table_dir or work_dir(spark, "latest_scores", unique=True)
+    merge_scores(spark, score_log(spark, data_dir), table)
+    return read_current(spark, table).select(*scorelog.CURRENT_COLUMNS)
 
 
 def probability_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ lives in per-id streaming state (``applyInPandasWithState``): the fingerprint
 of the id's first version and whether it has turned conflicting. Each id's
 state is a few bytes; groups are the copies of one id within one batch.
 
-The state function emits, per id and batch, either the id's first version
-(``status = 'version'``) or a retraction (``status = 'conflict'``). A
-``foreachBatch`` sink applies those to a versioned curated table.
+The state function emits the id's first version (``status = 'version'``) or,
+once versions differ, every copy that arrives (``status = 'conflict'``). A
+``foreachBatch`` sink applies those to a versioned curated table and keeps what
+is set aside, as whole rows, in a quarantine.
 """
 
 from __future__ import annotations
@@ -38,41 +39,46 @@ def cohort_stream(spark: SparkSession, folder: str, labelled: bool, file_glob: s
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     rows = pack(reader.parquet(folder), labelled, layout)
-    payload = F.to_json(F.struct(layout.category_col, layout.label_col, "scores"),
-                        {"ignoreNullFields": "false"})
+    # Adding zero turns -0.0 into 0.0: the two are one value, but not one text.
+    scores = F.transform("scores", lambda s: s + F.lit(0.0)).alias("scores")
+    payload = F.to_json(F.struct(layout.category_col, layout.label_col, scores), {"ignoreNullFields": "false"})
     return rows.withColumn("row_key", F.sha2(payload, 256))
 
 
 def _track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first_key, conflicting = (state.get if state.exists else (None, False))
-    if conflicting:
-        return
-    keys = set(pdf["row_key"])
-    if first_key is not None:
-        keys.add(first_key)
-    if len(keys) > 1:
-        state.update((first_key or pdf["row_key"].iloc[0], True))
-        yield pd.DataFrame({"id": [key[0]], "status": ["conflict"], "predicted_ancestry": [None],
-                            "breast_cancer": [None], "scores": [None]})
-        return
-    if first_key is None:
-        row = pdf.iloc[0]
-        state.update((row["row_key"], False))
-        yield pd.DataFrame({"id": [key[0]], "status": ["version"],
-                            "predicted_ancestry": [row["predicted_ancestry"]],
-                            "breast_cancer": [row["breast_cancer"]],
-                            "scores": [list(row["scores"])]})
+    first_key, conflicting = state.get if state.exists else (None, False)
+    columns, held = ["predicted_ancestry", "breast_cancer", "scores"], None
+
+    def event(status: str, rows: pd.DataFrame) -> pd.DataFrame:
+        out = rows[columns].assign(scores=rows["scores"].map(list))
+        out.insert(0, "status", status)
+        out.insert(0, "id", key[0])
+        return out
+
+    for rows in batches:
+        rows = rows.drop_duplicates("row_key")
+        if first_key is None and len(rows):
+            held, first_key = rows.iloc[:1], rows["row_key"].iloc[0]
+            rows = rows.iloc[1:]
+        if not conflicting:
+            rows = rows[rows["row_key"] != first_key]
+        if len(rows):
+            conflicting = True
+            yield event("conflict", rows if held is None else pd.concat([held, rows]))
+            held = None
+    state.update((first_key, conflicting))
+    if held is not None:
+        yield event("version", held)
 
 
 def id_events(rows: DataFrame, layout: CohortLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Per-id first versions and retractions from a stream of fingerprinted rows."""
+    """Per-id first versions and conflicting copies from a stream of fingerprinted rows."""
     return rows.groupBy(layout.id_col).applyInPandasWithState(
         _track, EVENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def judged_events(events: DataFrame, labelled: bool, layout: CohortLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Add ``reason``: null for a valid first version, else why the id is set aside."""
+    """Add ``reason``: null for a valid first version, else why the row is set aside."""
     canon = canonical_category(layout.category_col)
     reason = F.when(F.col("status") == "conflict", F.lit("conflicting_id")).when(
         canon.isNull() | ~canon.isin(*layout.category_levels), F.lit("bad_ancestry"))
@@ -80,17 +86,26 @@ def judged_events(events: DataFrame, labelled: bool, layout: CohortLayout = DEFA
         reason = reason.when(F.col(layout.label_col).isNull() | ~F.col(layout.label_col).isin(0, 1),
                              F.lit("bad_label"))
     reason = reason.when(any_missing("scores"), F.lit("bad_score"))
-    return events.withColumn("reason", reason).withColumn(layout.category_col, canon)
+    return events.withColumn("reason", reason)
 
 
-def apply_to_curated(spark: SparkSession, judged: DataFrame, table_dir: str, batch_id: int,
+def apply_to_curated(spark: SparkSession, judged: DataFrame, table_dir: str, quarantine_dir: str, batch_id: int,
                      columns: list[str], layout: CohortLayout = DEFAULT_LAYOUT) -> None:
-    """New curated version: previous rows minus this batch's ids, plus its valid first versions."""
+    """New curated version: previous rows minus this batch's ids, plus its valid first versions.
+
+    Rows that are set aside go to the quarantine with their reason, as they came
+    (but a NaN score is null there); so do curated rows of ids that turn conflicting.
+    """
     previous = read_version(spark, table_dir, before=batch_id)
-    valid = judged.filter(F.col("reason").isNull()).select(*columns)
+    valid = judged.filter(F.col("reason").isNull()).withColumn(
+        layout.category_col, canonical_category(layout.category_col)).select(*columns)
+    aside = judged.filter(F.col("reason").isNotNull()).select(*columns, "reason")
     if previous is not None:
-        touched = judged.select(layout.id_col)
+        touched = judged.select(layout.id_col).distinct()
         valid = previous.join(touched, layout.id_col, "left_anti").select(*columns).unionByName(valid)
+        aside = aside.unionByName(previous.join(touched, layout.id_col, "left_semi").select(
+            *columns, F.lit("conflicting_id").alias("reason")))
+    write_batch(aside, quarantine_dir, batch_id)
     write_version(valid, table_dir, batch_id)
 
 
@@ -102,9 +117,7 @@ def stream_ingest_cohort(spark: SparkSession, source: str, out_dir: str, file_gl
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         judged = judged_events(batch, True, layout).persist()
-        apply_to_curated(spark, judged, table, batch_id, columns, layout)
-        write_batch(judged.filter(F.col("reason").isNotNull()).select(layout.id_col, "reason"),
-                    quarantine, batch_id)
+        apply_to_curated(spark, judged, table, quarantine, batch_id, columns, layout)
         judged.unpersist()
 
     events = id_events(cohort_stream(spark, source, True, file_glob, layout, max_files), layout)
@@ -144,7 +157,7 @@ def stream_score_arrivals(spark: SparkSession, source: str, out_dir: str, model_
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         judged = judged_events(batch, False, layout)
-        indicators = [F.when(F.col(layout.category_col) == lv, 1.0).otherwise(0.0) for lv in levels[1:]]
+        indicators = [F.when(canonical_category(layout.category_col) == lv, 1.0).otherwise(0.0) for lv in levels[1:]]
         features = F.concat("scores", F.array(*indicators).cast("array<double>"))
         x = F.array(*[features[p - 1] for p in positions])
         prob = F.when(F.col("reason").isNull(), sigmoid(F.lit(intercept) + dot(x, coef)))

@@ -17,10 +17,9 @@ from polyrisk.functions.columns import probability_reason
 from polyrisk.operators import scorelog
 from polyrisk.operators.auc import grouped_auc
 from polyrisk.sources.scores import SCORE_LOG_SCHEMA
+from polyrisk.streaming.score_table import merge_scores, read_current
 from polyrisk.streaming.sinks import read_batches, read_version, write_batch, write_version
 
-CURRENT_SCHEMA = "run_id bigint, id bigint, fold int, prob double, scored_at timestamp, logged_at timestamp"
-
 
 def log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                max_files: int | None = None) -> DataFrame:
@@ -38,27 +37,16 @@ def _run(query_builder, checkpoint: str):
         raise RuntimeError(str(q.exception()))
 
 
-def upsert_current(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Merge a batch of log rows into the versioned current-scores table."""
-    previous = read_version(spark, table_dir, before=batch_id)
-    rows = batch.select(*SCORE_LOG_SCHEMA.fieldNames())
-    merged = scorelog.current_scores(rows) if previous is None else scorelog.merge_current(previous, rows)
-    write_version(merged, table_dir, batch_id)
-
-
 def stream_latest_scores(spark: SparkSession, source: str, out_dir: str, file_glob: str = "*.parquet",
                          max_files: int | None = None) -> DataFrame:
     """Keep the current-score table up to date from the arriving log; returns the table."""
     table = f"{out_dir}/current"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(spark, batch, table, batch_id)
+        merge_scores(spark, batch, table, batch_id)
 
     _run(log_stream(spark, source, file_glob, max_files).writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint")
-    current = read_version(spark, table)
-    if current is None:
-        current = spark.createDataFrame([], CURRENT_SCHEMA)
-    return current.select(*scorelog.CURRENT_COLUMNS)
+    return read_current(spark, table).select(*scorelog.CURRENT_COLUMNS)
 
 
 def stream_score_validation(spark: SparkSession, source: str, out_dir: str, file_glob: str = "*.parquet",
@@ -90,8 +78,8 @@ def stream_run_auc(spark: SparkSession, source: str, out_dir: str, labels: DataF
     lab = labels.select("id", F.col("breast_cancer").alias("label"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(spark, batch, table, batch_id)
-        current = read_version(spark, table).filter(F.col("fold").isNotNull()).join(lab, "id")
+        merge_scores(spark, batch, table, batch_id)
+        current = read_current(spark, table).filter(F.col("fold").isNotNull()).join(lab, "id")
         write_version(grouped_auc(current, ["run_id"], "prob", "label"), aucs, batch_id)
 
     labelled = log_stream(spark, source, file_glob, max_files).join(lab.select("id"), "id")

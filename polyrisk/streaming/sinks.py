@@ -32,7 +32,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -47,7 +47,7 @@ def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 def read_version(spark: SparkSession, table_dir: str, before: int | None = None, schema=None) -> DataFrame | None:
     """Newest committed version (older than ``before`` when given), or None."""
-    versions = [v for v in _committed_versions(spark, table_dir) if before is None or v < before]
+    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{table_dir}/v={versions[-1]:012d}")
