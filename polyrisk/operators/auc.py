@@ -10,16 +10,24 @@ McNeil). The numerator is summed as an exact decimal, so partitioning cannot
 change the result. A group with an empty class gets a null AUC.
 
 Rows are first reduced to one per (group, score) by a partial aggregate, so
-heavy ties (tree models, rounded scores) cost nothing; the running sum of
-``q`` uses the bucketed prefix sums of ``ranking``.
+heavy ties (tree models, rounded scores) cost nothing. They are then sorted over
+the tasks in ranges that Spark samples from the data, whatever its distribution:
+a group that holds most rows, or scores that lie within a hair of each other, are
+cut into many ranges. A range of a group yields one row of sums, and the sums of
+two neighbouring ranges give those of both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.window import Window
 
 from polyrisk.operators.ranking import log_bucket, prefix_sums
@@ -34,18 +42,20 @@ def score_counts(df: DataFrame, keys: Sequence[str], score: str, label: str) ->
                  F.sum(F.when(lab == 0, 1).otherwise(0)).cast("bigint").alias("q")))
 
 
+def _with_auc(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+                 F.col("pairs").cast("double")
+                 / (F.lit(2.0) * F.col("positives").cast("double") * F.col("negatives").cast("double")))
+    return sums.select(*keys, "positives", "negatives", auc.alias("auc"))
+
+
 def _auc_from_terms(df: DataFrame, keys: Sequence[str], before_q: str) -> DataFrame:
     term = F.col("p").cast("decimal(38,0)") * (
         F.lit(2).cast("decimal(38,0)") * F.col(before_q).cast("decimal(38,0)")
         + F.col("q").cast("decimal(38,0)"))
-    agg = df.groupBy(*keys).agg(
-        F.sum(term).alias("_num"),
-        F.sum("p").cast("bigint").alias("positives"),
-        F.sum("q").cast("bigint").alias("negatives"))
-    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                 F.col("_num").cast("double")
-                 / (F.lit(2.0) * F.col("positives").cast("double") * F.col("negatives").cast("double")))
-    return agg.select(*keys, "positives", "negatives", auc.alias("auc"))
+    return _with_auc(df.groupBy(*keys).agg(
+        F.sum(term).alias("pairs"), F.sum("p").cast("bigint").alias("positives"),
+        F.sum("q").cast("bigint").alias("negatives")), keys)
 
 
 def _bucketed(counts: DataFrame, per_binade: int) -> DataFrame:
@@ -54,19 +64,76 @@ def _bucketed(counts: DataFrame, per_binade: int) -> DataFrame:
     return counts.withColumn("_bucket", log_bucket("score", per_binade))
 
 
-def grouped_auc(df: DataFrame, keys: Sequence[str], score: str, label: str,
-                buckets: int = 64) -> DataFrame:
+def range_sums(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys, least ``score``, ``p``, ``q`` and ``pairs`` of each range of a group.
+
+    ``pairs`` is twice the number of (positive, negative) pairs within the range in
+    which the positive has the higher score, with ties counted once.
+    """
+    n_keys = len(keys)
+    fields = [counts.schema[c] for c in keys]
+    schema = T.StructType([*fields, counts.schema["score"], T.StructField("p", T.LongType()),
+                           T.StructField("q", T.LongType()), T.StructField("pairs", T.DecimalType(38, 0))])
+    names = schema.fieldNames()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the last group so far, which may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            groups = [batch.column(i) for i in range(n_keys)]
+            new = np.zeros(batch.num_rows, bool)
+            new[0] = True
+            for group in groups:
+                new[1:] |= pc.not_equal(group[1:], group[:-1]).to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(new)
+            p, q = (batch.column(n_keys + i).to_numpy() for i in (1, 2))
+            below = np.cumsum(q) - q
+            below = below - np.repeat(below[starts], np.diff(starts, append=len(p)))
+            if (p.astype(float) @ (2.0 * below + q)) > 2.0 ** 62:
+                p, q, below = (x.astype(object) for x in (p, q, below))  # beyond 64 bits
+            sums = [np.add.reduceat(x, starts).tolist() for x in (p, q, p * (2 * below + q))]
+            rows = [list(row) for row in zip(*(c.take(pa.array(starts)).to_pylist() for c in [*groups, batch.column(n_keys)]),
+                                             *sums)]
+            if held is not None:
+                if held[:n_keys] == rows[0][:n_keys]:
+                    rows[0] = join(held, rows[0])
+                else:
+                    rows.insert(0, held)
+            held = rows.pop()
+            if rows:
+                yield table(rows)
+        if held is not None:
+            yield table([held])
+
+    def join(a: list, b: list) -> list:
+        """Sums of two neighbouring ranges of one group, ``a`` below ``b``."""
+        (p1, q1, pairs1), (p2, q2, pairs2) = a[-3:], b[-3:]
+        return [*a[:-3], p1 + p2, q1 + q2, pairs1 + pairs2 + 2 * p2 * q1]
+
+    def table(rows: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
+
+    kinds = to_arrow_schema(schema).types
+    return (counts.select(*keys, "score", "p", "q").repartitionByRange(*keys, "score")
+            .sortWithinPartitions(*keys, "score").mapInArrow(run, schema))
+
+
+def grouped_auc(df: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
     """Exact AUC of ``score`` against a 0/1 ``label`` per group.
 
     Returns keys, positives, negatives, auc. Rows whose label is not 0 or 1
-    are ignored. Group keys must be non-null. Each group's sorted scores are
-    split into log-spaced buckets (``buckets`` per power of two; 0 = one
-    window per group) that are ranked in parallel.
+    are ignored. Group keys must be non-null.
     """
-    counts = score_counts(df, keys, score, label)
-    bucketed = _bucketed(counts, buckets)
-    ranked = prefix_sums(bucketed, keys, "_bucket", [F.col("score")], ["q"])
-    return _auc_from_terms(ranked, keys, "before_q")
+    ranges = range_sums(score_counts(df, keys, score, label), keys)
+    below = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    whole = "decimal(38,0)"
+    ranges = ranges.withColumn("below", F.coalesce(F.sum("q").over(below), F.lit(0)).cast(whole))
+    sums = ranges.groupBy(*keys).agg(
+        F.sum(F.col("pairs") + (F.lit(2).cast(whole) * F.col("p").cast(whole) * F.col("below")).cast(whole)).alias("pairs"),
+        F.sum("p").alias("positives"), F.sum("q").alias("negatives"))
+    return _with_auc(sums, keys)
 
 
 def binned_auc(df: DataFrame, keys: Sequence[str], label: str, bin_col: str) -> DataFrame:

@@ -24,12 +24,11 @@ class NothingSelected(ValueError):
 
 
 def feature_auc(encoded: DataFrame, names: Sequence[str], label: str,
-                array_col: str = "features", extra_keys: Sequence[str] = (),
-                buckets: int = 64) -> DataFrame:
+                array_col: str = "features", extra_keys: Sequence[str] = ()) -> DataFrame:
     """AUC of every feature used alone as a score: [extra keys,] feature, position, positives, negatives, auc."""
     long = long_features(encoded, names, array_col, extra=[label, *extra_keys])
     # Positions are grouped and shuffled; the names come back at the end.
-    aucs = grouped_auc(long, [*extra_keys, "position"], "value", label, buckets=buckets)
+    aucs = grouped_auc(long, [*extra_keys, "position"], "value", label)
     name = F.array(*[F.lit(n) for n in names])[F.col("position") - 1]
     return aucs.select(*extra_keys, name.alias("feature"), "position", "positives", "negatives", "auc")
 
