@@ -11,7 +11,9 @@ are separated by a tiny seeded perturbation (the estimator needs distinct
 values), after scaling each feature to unit deviation.
 
 In one dimension no pairwise distances are needed: the k nearest same-class
-neighbours are among the k previous and k next values of the class, and m is
+neighbours are among the k previous and k next values of the class. Each class is
+cut into blocks of neighbouring rows, and a block also holds the k rows beyond
+either edge, so no task sorts a whole class. m is
 a difference of two running counts over the sorted values merged with the
 interval ends x - r and x + r (bucketed prefix sums, so no feature is sorted
 in one task for that step).
@@ -30,31 +32,38 @@ from polyrisk.operators.ranking import log_bucket, prefix_sums
 
 NEIGHBOURS = 3
 NOISE = 1e-10
+BLOCK_ROWS = 100_000
 
 
-def mutual_information(long: DataFrame, label: str, k: int = NEIGHBOURS, seed: int = 42) -> DataFrame:
+def mutual_information(long: DataFrame, label: str, k: int = NEIGHBOURS, seed: int = 42,
+                       block_rows: int = BLOCK_ROWS) -> DataFrame:
     """MI per feature from long rows (feature, position, id, value, label).
 
     Returns feature, position, mi.
     """
     keys = ["feature", "position"]
-    scale = long.groupBy(*keys).agg(F.stddev_pop("value").alias("_sd"),
+    scale = long.groupBy(*keys).agg(F.stddev_pop("value").alias("_sd"), F.avg("value").alias("_mean"),
                                     F.avg(F.abs("value")).alias("_abs"))
-    # unit-deviation scale, then a tiny seeded, id-dependent perturbation
+    # centred, unit-deviation scale, then a tiny seeded, id-dependent perturbation
     unit = (F.xxhash64(F.lit(seed), "id", "position").cast("double") / F.lit(2.0 ** 63))
     rows = long.join(scale, keys).select(
         *keys, "id", F.col(label).alias("y"),
-        (F.col("value") / F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
+        ((F.col("value") - F.col("_mean")) / F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
          + F.lit(NOISE) * F.greatest(F.lit(1.0), F.col("_abs") / F.when(F.col("_sd") > 0, F.col("_sd"))
                                      .otherwise(F.lit(1.0))) * unit).alias("x"))
     sizes = rows.groupBy(*keys, "y").agg(F.count(F.lit(1)).alias("n_class"))
     rows = rows.join(sizes, [*keys, "y"]).filter(F.col("n_class") > 1) \
         .withColumn("k", F.least(F.lit(k), F.col("n_class") - 1))
-    w = Window.partitionBy(*keys, "y").orderBy("x")
+    ordered = prefix_sums(rows.withColumn("_bucket", log_bucket("x")).withColumn("one", F.lit(1)), [*keys, "y"], "_bucket",
+                          [F.col("x"), F.col("id")], ["one"]).drop("_bucket", "one")
+    block, place = F.floor(F.col("before_one") / block_rows), F.col("before_one") % block_rows
+    beyond = F.array(block, F.when(place < k, block - 1), F.when(place >= block_rows - k, block + 1))
+    rows = ordered.withColumn("_own", block).withColumn("_block", F.explode(F.array_compact(beyond)))
+    w = Window.partitionBy(*keys, "y", "_block").orderBy("x", "id")
     dists = [F.col("x") - F.lag("x", i).over(w) for i in range(1, k + 1)] + \
             [F.lead("x", i).over(w) - F.col("x") for i in range(1, k + 1)]
     rows = rows.withColumn("_d", F.array_sort(F.filter(F.array(*dists), lambda d: d.isNotNull())))
-    rows = rows.withColumn("r", F.element_at("_d", F.col("k").cast("int"))).drop("_d")
+    rows = rows.where("_block = _own").withColumn("r", F.element_at("_d", F.col("k").cast("int"))).drop("_d")
     # "Strictly within r" is tested as v < x + r and v > x - r; the sums carry
     # rounding of a few ulps of |x|, so r is reduced by a margin well above
     # that error and far below the perturbation scale.
@@ -70,7 +79,7 @@ def mutual_information(long: DataFrame, label: str, k: int = NEIGHBOURS, seed: i
     # all rows of every feature are values, so rows of skipped classes count too
     all_values = long.join(scale, keys).select(
         *keys, F.lit(None).cast("bigint").alias("id"),
-        (F.col("value") / F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
+        ((F.col("value") - F.col("_mean")) / F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
          + F.lit(NOISE) * F.greatest(F.lit(1.0), F.col("_abs") / F.when(F.col("_sd") > 0, F.col("_sd"))
                                      .otherwise(F.lit(1.0))) * unit).alias("v"),
         F.lit(1).alias("kind"), F.lit(1).cast("bigint").alias("is_value"))

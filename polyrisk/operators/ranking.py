@@ -46,20 +46,25 @@ def quantile_buckets(df: DataFrame, keys: Sequence[str], value: str, buckets: in
 
     Bounds are approximate quantiles of ``value`` per key (a sketch aggregate,
     partial per task); the bound table holds ``buckets - 1`` numbers per key.
-    Equal values always share a bucket.
+    Equal values always share a bucket. A value's bucket is found by halving, in
+    log2(buckets) comparisons.
     """
     if buckets <= 1:
         return df.withColumn(out_col, F.lit(0))
     fracs = [i / buckets for i in range(1, buckets)]
     pct = F.percentile_approx(value, fracs, accuracy).alias("_bounds")
     if keys:
-        bounds = df.groupBy(*keys).agg(pct)
-        joined = df.join(bounds, list(keys))
+        joined = df.join(df.groupBy(*keys).agg(pct), list(keys))
     else:
         row = df.agg(pct).first()
         joined = df.withColumn("_bounds", F.array(*[F.lit(b) for b in (row["_bounds"] or [])]))
-    return joined.withColumn(
-        out_col, F.size(F.filter("_bounds", lambda b: b < F.col(value))).cast("int")).drop("_bounds")
+    # The bucket is the number of bounds below the value; each step settles one binary digit of it.
+    found = joined.withColumn(out_col, F.lit(0))
+    for digit in range((buckets - 1).bit_length() - 1, -1, -1):
+        step = 1 << digit
+        bound = F.get("_bounds", F.col(out_col) + (step - 1))  # null beyond the last bound
+        found = found.withColumn(out_col, F.col(out_col) + F.when(bound < F.col(value), step).otherwise(0))
+    return found.drop("_bounds")
 
 
 def prefix_sums(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column],

@@ -1,9 +1,11 @@
 """Mutual information against a brute-force all-pairs NumPy estimate."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from polyrisk.functions.special import digamma_value
+from polyrisk.operators.mutual_info import mutual_information
 from polyrisk.plans import screening
 from polyrisk.plans.cohort import clean_train
 
@@ -43,3 +45,18 @@ def test_mi_matches_brute_force(spark, sf001):
     for pos in [1, 2, 3, 4, 5, 17, 64, 128, 200, 256]:
         wants = [brute_force_mi(xs[:, pos - 1], y, seed=s) for s in range(6)]
         assert any(abs(got[pos] - w) <= max(0.0005, 0.02 * abs(w)) for w in wants), (pos, got[pos], wants)
+
+
+def test_small_blocks_and_distant_values_change_nothing(spark):
+    rng = np.random.default_rng(1)
+    y = rng.integers(0, 2, 700)
+    rows = [(name, place, i, float(v), int(y[i])) for place, (name, x) in enumerate(
+        {"plain": y + rng.normal(size=700), "far": 1e4 + y + rng.normal(size=700),
+         "tied": (y + rng.normal(size=700)).round(1)}.items(), 1) for i, v in enumerate(x)]
+    long = spark.createDataFrame(rows, "feature string, position int, id long, value double, y int").persist()
+    whole = {r.feature: r.mi for r in mutual_information(long, "y").collect()}
+    blocks = {r.feature: r.mi for r in mutual_information(long, "y", block_rows=40).collect()}
+    assert whole == {name: pytest.approx(mi, abs=1e-12) for name, mi in blocks.items()}
+    for name in ("plain", "far"):
+        x = np.array([r[3] for r in rows if r[0] == name])
+        assert abs(whole[name] - brute_force_mi(x, y)) < 1e-4
