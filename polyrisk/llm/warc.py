@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +66,8 @@ def parse_record(data: bytes) -> dict:
 
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A dictionary from the first payloads; with too few of them, their last bytes serve as one."""
+    import zstandard
+
     if sum(map(len, samples)) > 10 * DICTIONARY_BYTES and len(samples) > 20:
         try:
             return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
@@ -77,6 +78,8 @@ def train_dictionary(samples: list[bytes]) -> bytes:
 
 def write_frames(file, records: Iterator[bytes]) -> Iterator[int]:
     """Write one archive and yield its size after each record."""
+    import zstandard
+
     first, size = [], 0
     for data in records:
         first.append(data)
@@ -97,6 +100,8 @@ def write_frames(file, records: Iterator[bytes]) -> Iterator[int]:
 
 def read_frames(file) -> Iterator[bytes]:
     """The records of an archive, one at a time."""
+    import zstandard
+
     magic, size = struct.unpack("<II", file.read(8))
     if magic != _DICTIONARY_FRAME:
         raise ValueError("the archive does not start with a dictionary frame")
