@@ -132,14 +132,17 @@ def tune_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid_job(spark, data_dir, ALPHA_GRID, 0.52, alpha=True, balanced=False, name="alpha")
 
 
+def _cross_validated(fd: FoldedData, positions: Sequence[int], c: float) -> DataFrame:
+    data = with_x(fd.rows, positions)
+    specs = [LogisticSpec(key=(f,), c=c, balanced=True, holdout_fold=f) for f in range(fd.k)]
+    return cv_fold_aucs(fd.rows.sparkSession, data, specs, ["_key"]).drop("_key")
+
+
 def cross_val_auc(spark: SparkSession, data_dir: str, c: float = 2.0, threshold: float = 0.5175,
                   k: int = 5) -> DataFrame:
     """Per fold: rows used to fit, held-out rows and the held-out AUC of the refitted model."""
     fd = folded_training(spark, data_dir, k)
-    kept = screened(fd.ts, threshold)
-    data = with_x(fd.rows, [p for p, _, _ in kept])
-    specs = [LogisticSpec(key=(f,), c=c, balanced=True, holdout_fold=f) for f in range(k)]
-    aucs = cv_fold_aucs(spark, data, specs, ["_key"]).drop("_key")
+    aucs = _cross_validated(fd, [p for p, _, _ in screened(fd.ts, threshold)], c)
     sizes = fd.rows.groupBy("fold").agg(F.count(F.lit(1)).alias("test_rows"))
     total = F.sum("test_rows").over(Window.partitionBy())
     sizes = sizes.select("fold", (total - F.col("test_rows")).cast("bigint").alias("train_rows"),
@@ -147,13 +150,12 @@ def cross_val_auc(spark: SparkSession, data_dir: str, c: float = 2.0, threshold:
     return aucs.join(sizes, "fold").select(F.col("fold").cast("int"), "train_rows", "test_rows", "auc")
 
 
-def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_summary(spark: SparkSession, data_dir: str, c: float = 2.0, threshold: float = 0.5175, k: int = 5) -> DataFrame:
     """Mean and population deviation of the production model's fold AUCs."""
-    fd_aucs = cross_val_auc(spark, data_dir)
-    fd = folded_training(spark, data_dir)
-    n_kept = len(screened(fd.ts, 0.5175))
-    return fd_aucs.agg(
-        F.count(F.lit(1)).cast("int").alias("folds"), F.lit(n_kept).cast("int").alias("features"),
+    fd = folded_training(spark, data_dir, k)
+    positions = [p for p, _, _ in screened(fd.ts, threshold)]
+    return _cross_validated(fd, positions, c).agg(
+        F.count(F.lit(1)).cast("int").alias("folds"), F.lit(len(positions)).cast("int").alias("features"),
         F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std"))
 
 
