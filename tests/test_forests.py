@@ -1,10 +1,15 @@
 """Forests: smaller ones read off larger ones, and layouts of the input that must not matter."""
 
+import os
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from polyrisk.operators.auc import grouped_auc
 from polyrisk.operators.forest_table import ForestTable, forest_table, smaller_forests
 from polyrisk.operators.trees import ForestParams, fit_forest, positive_probability
+from polyrisk.plans import cohort, trees
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +68,11 @@ def test_same_seed_gives_same_forest_under_other_layouts(rows):
     a, b = ({r.id: r.prob for r in positive_probability(fit_forest(data, params), rows).collect()}
             for data in (rows.coalesce(1), rows.orderBy("y", "x").repartition(7)))
     assert a == b
+
+
+def test_forest_finds_signal_in_held_out_participants(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scored = trees.random_forest(spark, folder, ForestParams(trees=60)).join(
+        cohort.clean_train(spark, folder).select("id", "breast_cancer"), "id").persist()
+    assert scored.count() >= 500 and scored.where("prob is null or prob < 0 or prob > 1").isEmpty()
+    assert grouped_auc(scored.withColumn("all", F.lit(1)), ["all"], "prob", "breast_cancer").first().auc > 0.55
