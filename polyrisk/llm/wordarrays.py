@@ -125,12 +125,12 @@ def take_runs(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[n
     return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts[which] - (ends - own), own)], ends
 
 
-def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each run of ``length`` consecutive word hashes, by its first word."""
-    n = max(0, len(hashes) - length + 1)
+def run_hashes(hashes: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """Hash of each run of ``length`` consecutive word hashes, by its first word, or of the runs at ``starts``."""
+    n = max(0, len(hashes) - length + 1) if starts is None else len(starts)
     out = np.zeros(n, np.uint64)
     for k in range(length):
-        out = (out ^ hashes[k:k + n]) * np.uint64(0x9FB21C651E98DF25)
+        out = (out ^ (hashes[k:k + n] if starts is None else hashes[starts + k])) * np.uint64(0x9FB21C651E98DF25)
         out ^= out >> np.uint64(31)
     return mix(out)
 
