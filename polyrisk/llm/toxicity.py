@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from polyrisk.llm.texts import held_out, keep_texts, map_texts, text_groups, text_table, training_rows
 
-SIZES = (3, 4, 5)    # characters per n-gram
+SIZES = (4, 5, 6)    # characters per n-gram
 SLOT_BITS = 20
-KEPT_SLOTS = 1 << 12    # slots with the clearest ratios; the others have no weight
+KEPT_SLOTS = 1 << 10    # slots with the clearest ratios; the others have no weight
 RATIO_ROWS = 200_000    # labelled rows behind the log-count ratios
 SAMPLE_ROWS = 10000     # labelled rows behind the regression weights
 MIN_TEXTS = 3           # a slot seen in fewer labelled texts is ignored
@@ -143,7 +143,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, ratio_rows: int = RATIO_ROW
 
 
 def regress(ratio: np.ndarray, owner: np.ndarray, slot: np.ndarray, label: np.ndarray,
-            steps: int = 300, ridge: float = 1e-3) -> ToxicityModel:
+            steps: int = 300, ridge: float = 1.0) -> ToxicityModel:
     """Penalized logistic regression on the scaled slots, by Adam over all rows."""
     names, column = np.unique(slot, return_inverse=True)
     scale, n = ratio[names], len(label)
