@@ -1,6 +1,7 @@
 """Token counts under a unigram vocabulary, with forward scores shared in a trie.
 
-The distinct words of a group of texts form a trie. The best score of a prefix
+A text is cut into words, each with the blank before it, and the white space between
+them. The distinct ones of a group of texts form a trie. The best score of a prefix
 (the forward score of the unigram lattice) and the number of tokens behind it do
 not depend on what follows, so they are computed once per trie node, on the way
 down, and words read them off at their last node.
@@ -16,7 +17,7 @@ from polyrisk.llm.texts import map_texts, text_table
 from polyrisk.llm.wordarrays import SPACED, Words, distinct
 
 CACHED_WORDS = 300_000     # per Python worker
-WORD_START = "▁"
+BLANK = "▁"               # how pieces spell a blank
 UNKNOWN_PENALTY = 10.0
 
 
@@ -36,7 +37,10 @@ def read_pieces(model_path: str) -> dict[str, float]:
 
 
 class TrieCounter:
-    """Tokens and log-probability of words in their best segmentation."""
+    """Tokens and log-probability of strings in their best segmentation.
+
+    A character that no piece covers becomes one token for each of its UTF-8 bytes.
+    """
 
     def __init__(self, pieces: dict[str, float]):
         self.pieces = pieces
@@ -48,10 +52,12 @@ class TrieCounter:
         return TrieCounter, (self.pieces,)
 
     def add(self, words: set[str]) -> None:
-        """Score new words. In sorted order each word continues the trie path of the one before it."""
+        """Score new words, with blanks spelt as in the pieces.
+
+        In sorted order each word continues the trie path of the one before it.
+        """
         path, scores, counts = "", [0.0], [0]
-        for word in sorted(words):
-            text = WORD_START + word
+        for text in sorted(words):
             shared = 0
             for a, b in zip(path, text):
                 if a != b:
@@ -59,7 +65,8 @@ class TrieCounter:
                 shared += 1
             del scores[shared + 1:], counts[shared + 1:]
             for end in range(shared + 1, len(text) + 1):
-                best, count = scores[end - 1] + self.unknown, counts[end - 1] + 1
+                best = scores[end - 1] + self.unknown
+                count = counts[end - 1] + len(text[end - 1].encode())
                 for start in range(max(0, end - self.longest), end):
                     score = self.pieces.get(text[start:end])
                     if score is not None and scores[start] + score > best:
@@ -67,28 +74,48 @@ class TrieCounter:
                 scores.append(best)
                 counts.append(count)
             path = text
-            self.words[word] = (counts[-1], scores[-1])
+            self.words[text] = (counts[-1], scores[-1])
 
     def count(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """n_words, n_tokens and log-probability of each text."""
-        words = Words(texts, SPACED)
-        places, number = distinct(words.hashes())
-        names = [words.buffer[a:b].decode("utf-8", "replace")
-                 for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist())]
+        # The vocabulary puts a blank before every text that is not empty.
+        words = Words([b" " + text if text else text for text in texts], SPACED)
+        owner, starts, ends = word_spans(words)
+        places, number = distinct(words.hashes_of(starts, ends))
+        names = [words.buffer[a:b].decode("utf-8", "replace").replace(" ", BLANK)
+                 for a, b in zip(starts[places].tolist(), ends[places].tolist())]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         self.add(set(names) - self.words.keys())
-        found = np.array([self.words[name] for name in names] or np.zeros((0, 2)))
-        total = np.vstack([np.zeros(2), np.cumsum(found[number], 0)])[words.bounds]
-        tokens, scores = np.diff(total, axis=0).T
+        found = np.array([self.words[name] for name in names] or np.zeros((0, 2)))[number]
+        tokens, scores = (np.bincount(owner, column, len(texts)) for column in found.T)
         return [words.counts, np.rint(tokens).astype(np.int64), scores]
 
 
+def word_spans(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of every word with the blank before it, and of the white space left between them."""
+    begins = words.starts - (words.codes[words.starts - 1] == 0x20)
+    text_ends = words.text_starts[1:] - 1
+    # White space lies before each word and at the end of each text.
+    owner = np.concatenate([words.text_of_word, np.arange(len(text_ends))])
+    gap_ends = np.concatenate([begins, text_ends])
+    gap_starts = words.text_starts[owner]
+    follows = np.flatnonzero(words.text_of_word[1:] == words.text_of_word[:-1]) + 1
+    gap_starts[follows] = words.ends[follows - 1]
+    some = np.flatnonzero(words.counts)
+    gap_starts[len(begins) + some] = words.ends[words.bounds[some + 1] - 1]
+    gaps = gap_starts < gap_ends
+    return (np.concatenate([words.text_of_word, owner[gaps]]), np.concatenate([begins, gap_starts[gaps]]),
+            np.concatenate([words.ends, gap_ends[gaps]]))
+
+
 def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``n_tokens`` and ``log_prob`` of every whole text.
 
-    A character that no piece covers is one token. Null and empty texts have no
-    words; repeated rows are counted each by itself.
+    White space counts as the vocabulary has it: the blank before a word belongs to
+    the word, further blanks and line breaks are tokens. A character that no piece
+    covers is one token per UTF-8 byte. Null and empty texts have no words and no
+    tokens; repeated rows are counted each by itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(TrieCounter(read_pieces(model_path)))
     return map_texts(text_table(docs, id_col, text_col), lambda: shared.value.count, [

@@ -97,7 +97,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash per word, equal for equal words wherever they stand."""
-        return span_hashes(_BYTE_VALUES[self.codes], self.starts, self.ends)
+        return self.hashes_of(self.starts, self.ends)
+
+    def hashes_of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One 64-bit hash per span of bytes, equal for equal bytes."""
+        return span_hashes(_BYTE_VALUES[self.codes], starts, ends)
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import pytest
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -147,12 +148,22 @@ def test_unigram_counts_match_plain_segmentation(docs, texts):
             return 0.0, 0
         options = [(pieces[text[k:]] + best(text[:k])[0], best(text[:k])[1] + 1) for k in range(len(text)) if text[k:] in pieces]
         score, count = best(text[:-1])
-        return max([*options, (score + counter.unknown, count + 1)], key=lambda x: x[0])
+        return max([*options, (score + counter.unknown, count + len(text[-1].encode()))], key=lambda x: x[0])
 
-    words = {"abcab", "abcde", "abc", "dede", "x", "bcbc", "aaab"}
+    words = {"▁abcab", "▁abcde", "▁abc", "abc", "▁dede", "▁x", "é中", "▁bcbc", "▁aaab"}
     counter.add(words)
     for word in words:
-        score, count = best("▁" + word)
+        score, count = best(word)
         assert counter.words[word] == (count, pytest.approx(score))
     found = by_id(unigram_counts.count_tokens(docs, tokenizer("piece_bpe_32k.model")))
     assert [found[7 * i % 1009].n_words for i, _ in enumerate(texts)] == [len(SPACED.findall(t or "")) for t in texts]
+
+
+def test_token_counts_with_white_space(spark, empty):
+    path = tokenizer("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    spaced = [None, "", " ", "the", " the", "the\n\nother", "the   other", "\n", "the \n other\t\tthe  ", "the\r\n中文龘 the"]
+    rows = [*enumerate(spaced), (1, ""), (3, "the")]
+    found = unigram_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in found) == sorted((i, len(library.encode(t or ""))) for i, t in rows)
+    assert unigram_counts.count_tokens(empty, path).count() == 0
