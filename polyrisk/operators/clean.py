@@ -11,7 +11,7 @@ Rules, applied to the packed rows of one cohort file:
 Every raw row not kept gets the first reason that applies: ``repeat``,
 ``conflicting_id``, ``bad_ancestry``, ``bad_label``, ``bad_score``.
 
-Both aggregations below are partial (map-side) aggregations, so an id or row
+The aggregations below are partial (map-side) aggregations, so an id or row
 repeated a huge number of times is collapsed inside each task before any
 shuffle; no id's rows are ever gathered into one task.
 """
@@ -61,13 +61,25 @@ def judged_ids(raw: DataFrame, labelled: bool, layout: CohortLayout = DEFAULT_LA
 
 
 def clean_rows(raw: DataFrame, labelled: bool, layout: CohortLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Valid, de-duplicated rows: id, canonical category, label, scores."""
-    judged = judged_ids(raw, labelled, layout)
-    return judged.filter(F.col("reason").isNull()).select(
+    """Valid, de-duplicated rows: id, canonical category, label, scores.
+
+    An id is kept if all its rows are valid and equal, so one aggregation by id is
+    enough. Rows count as equal if two 64-bit hashes agree; hashes pass over nulls,
+    but a row with a null is not valid in the first place.
+    """
+    row = [F.col(layout.category_col), F.col(layout.label_col), F.col("scores")]
+    marks = {"_m1": F.xxhash64(*row), "_m2": F.xxhash64(F.lit("second"), *row)}
+    per_id = (raw.withColumns({"_bad": _row_reason(labelled, layout).isNotNull(), **marks})
+              .groupBy(layout.id_col).agg(
+                  F.max("_bad").alias("_bad"),
+                  *(f(m).alias(f"{m}_{f.__name__}") for m in marks for f in (F.min, F.max)),
+                  *(F.first(c).alias(c) for c in (layout.category_col, layout.label_col, "scores"))))
+    equal = (F.col("_m1_min") == F.col("_m1_max")) & (F.col("_m2_min") == F.col("_m2_max"))
+    return per_id.filter(~F.col("_bad") & equal).select(
         layout.id_col,
         canonical_category(layout.category_col).alias(layout.category_col),
         F.col(layout.label_col).cast("int").alias(layout.label_col),
-        "scores",
+        F.transform("scores", lambda s: s + F.lit(0.0)).alias("scores"),  # -0.0 and 0.0 are one value
     )
 
 

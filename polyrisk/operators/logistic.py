@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from polyrisk.functions.columns import dot, sigmoid
 from polyrisk.operators.encode import combine_moments, moments_by_group
-from polyrisk.operators.moments import arrow_matrix, arrow_vector, sum_partials
+from polyrisk.operators.moments import arrow_matrix, arrow_vector, sum_partials, symmetric, upper
 
 
 class SingleClassError(ValueError):
@@ -175,7 +175,7 @@ def fit_logistic(df: DataFrame, specs: Sequence[LogisticSpec], x_col: str = "x",
                 continue
             grad = su["c"] * block[1:1 + d]
             grad[1:] += b
-            hess = su["c"] * block[1 + d:].reshape(d, d)
+            hess = su["c"] * symmetric(block[1 + d:], d)
             hess[np.arange(1, d), np.arange(1, d)] += 1.0
             try:
                 step = -np.linalg.solve(hess, grad)
@@ -202,7 +202,7 @@ def fit_logistic(df: DataFrame, specs: Sequence[LogisticSpec], x_col: str = "x",
 
 def _block_size(p: int) -> int:
     d = p + 1
-    return 1 + d + d * d
+    return 1 + d + d * (d + 1) // 2
 
 
 def _newton_partial(models, x_col, label, fold_col, group_col=None):
@@ -221,7 +221,7 @@ def _newton_partial(models, x_col, label, fold_col, group_col=None):
             groups = arrow_vector(batch, group_col, dtype=np.int64) if group_col else None
             for i, (mean, divisor, w0, w1, hold, th, cols, grp) in enumerate(models):
                 d = len(cols) + 1
-                per = 1 + d + d * d
+                per = _block_size(len(cols))
                 keep = np.ones(len(y), dtype=bool)
                 if hold is not None and folds is not None:
                     keep &= folds != hold
@@ -246,7 +246,7 @@ def _newton_partial(models, x_col, label, fold_col, group_col=None):
                 hm[0, 1:] = zh.sum(axis=0)
                 hm[1:, 0] = hm[0, 1:]
                 hm[1:, 1:] = z.T @ zh
-                acc[base + 1 + d:base + per] += hm.ravel()
+                acc[base + 1 + d:base + per] += upper(hm)
         return acc
 
     return partial

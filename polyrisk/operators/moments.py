@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 4096
+# Tasks that hand in a partial sum, at most: what is shuffled does not grow with the data beyond that.
+MAX_PARTIALS = 4096
 _PARTIAL_SCHEMA = "chunk int, values array<double>"
 
 
@@ -39,6 +41,18 @@ def arrow_vector(batch: pa.RecordBatch, name: str, dtype=float) -> np.ndarray:
     return col.to_numpy(zero_copy_only=False).astype(dtype, copy=False)
 
 
+def upper(m: np.ndarray) -> np.ndarray:
+    """The upper triangle of a symmetric matrix, row by row: all that has to be summed."""
+    return m[np.triu_indices(len(m))]
+
+
+def symmetric(values: np.ndarray, d: int) -> np.ndarray:
+    """The d x d matrix whose upper triangle ``upper`` returned."""
+    m = np.zeros((d, d))
+    m[np.triu_indices(d)] = values
+    return m + np.triu(m, 1).T
+
+
 def sum_partials(df: DataFrame, size: int,
                  partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
     """Sum over all partitions of ``partial(batches)``, a length-``size`` vector.
@@ -56,7 +70,7 @@ def sum_partials(df: DataFrame, size: int,
              pa.array([acc[i:i + CHUNK] for i in chunks], pa.list_(pa.float64()))],
             names=["chunk", "values"])
 
-    parts = df.mapInArrow(emit, _PARTIAL_SCHEMA)
+    parts = df.coalesce(MAX_PARTIALS).mapInArrow(emit, _PARTIAL_SCHEMA)
     summed = parts.groupBy("chunk").agg(
         vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
     out = np.zeros(size)
@@ -77,7 +91,7 @@ def grouped_gram(df: DataFrame, array_col: str, group_col: str | None, groups: S
     p = len(shift)
     g_list = list(groups) if group_col else [None]
     index = {g: i for i, g in enumerate(g_list)}
-    per = 1 + p + p * p
+    per = 1 + p + p * (p + 1) // 2
     shift = np.asarray(shift, dtype=float)
     cols = [array_col] + ([group_col] if group_col else [])
 
@@ -95,7 +109,7 @@ def grouped_gram(df: DataFrame, array_col: str, group_col: str | None, groups: S
                 base = i * per
                 acc[base] += len(xs)
                 acc[base + 1:base + 1 + p] += xs.sum(axis=0)
-                acc[base + 1 + p:base + per] += (xs.T @ xs).ravel()
+                acc[base + 1 + p:base + per] += upper(xs.T @ xs)
         return acc
 
     total = sum_partials(df.select(*cols), per * len(g_list), partial)
@@ -103,7 +117,7 @@ def grouped_gram(df: DataFrame, array_col: str, group_col: str | None, groups: S
     for g, i in index.items():
         base = i * per
         out[g] = (int(round(total[base])), total[base + 1:base + 1 + p],
-                  total[base + 1 + p:base + per].reshape(p, p))
+                  symmetric(total[base + 1 + p:base + per], p))
     return out
 
 

@@ -5,7 +5,7 @@ matrix of the features (plus the label for PLS). These come from one pass of
 ``moments.grouped_gram``, per fold when a job cross-validates, so each fold's
 training statistics are pooled from the other folds' sums without another
 pass. The p x p eigen-decomposition or PLS recursion runs on the driver;
-projecting rows is a JVM-side expression.
+rows are projected by matrix products on Arrow batches.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polyrisk.functions.columns import literal_array
 from polyrisk.operators.moments import arrow_matrix, grouped_gram, pooled_covariance, sum_partials
 
 
@@ -30,14 +31,24 @@ class Projection:
     weights: np.ndarray  # p x k
 
     def scores(self, x_col: str | Column) -> Column:
-        """Array of k scores as JVM-side dot products."""
+        """Array of k scores, one matrix product per Arrow batch.
+
+        The matrix travels with the function (Spark broadcasts it when it is
+        large), so the query plan stays small for any number of features. An
+        array that is null gives null.
+        """
         w = self.weights / self.divisor[:, None]
         offset = -(self.mean / self.divisor) @ self.weights
-        x = F.col(x_col) if isinstance(x_col, str) else x_col
-        return F.array(*[
-            F.aggregate(F.zip_with(x, literal_array(w[:, j]), lambda a, b: a * b),
-                        F.lit(float(offset[j])), lambda acc, v: acc + v)
-            for j in range(w.shape[1])])
+        p, k = w.shape
+
+        def project(x: pa.Array) -> pa.Array:
+            known = x.is_valid()
+            rows = x.filter(known).flatten().to_numpy(zero_copy_only=False).reshape(-1, p)
+            ends = np.cumsum(np.append(0, known.to_numpy(zero_copy_only=False))) * k
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((rows @ w + offset).ravel()),
+                                            mask=pc.invert(known))
+
+        return F.arrow_udf(project, "array<double>")(x_col)
 
     def table_row(self) -> tuple[list[list[float]], list[float]]:
         """(columns of raw-scale weights, offsets) for a joined projection table."""

@@ -8,7 +8,7 @@ label or score are set aside.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from polyrisk.layout import DEFAULT_LAYOUT, table_path
 from polyrisk.operators import clean, encode, profile
 from polyrisk.sources.cohort import raw_test, raw_train
+from polyrisk.sources.prepared import file_version, prepared
 
 LAYOUT = DEFAULT_LAYOUT
 
@@ -29,6 +30,7 @@ class TrainingSet:
     encoder: encode.OneHot
     names: list[str]
     encoded: DataFrame  # id, breast_cancer, features
+    version: str | None = None  # of the file the rows come from
 
 
 def clean_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +43,29 @@ def clean_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_test_rows(raw_test(spark, data_dir), LAYOUT)
 
 
+def valid_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``clean_train``, cleaned by the first job that needs them and then read by all."""
+    return _valid_rows(spark, data_dir, "prs_train", clean_train)[0]
+
+
+def valid_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``clean_test``, cleaned by the first job that needs them and then read by all."""
+    return _valid_rows(spark, data_dir, "prs_test", clean_test)[0]
+
+
+def _valid_rows(spark, data_dir, table, job) -> tuple[DataFrame, str]:
+    version = file_version(spark, table_path(data_dir, table))
+    return prepared(spark, table, version, lambda: job(spark, data_dir)), version
+
+
 def training_set(spark: SparkSession, data_dir: str, persist: bool = False) -> TrainingSet:
     """Clean rows, levels learned from them and the encoded training rows."""
-    return training_set_from(clean_train(spark, data_dir), persist)
+    rows, version = _valid_rows(spark, data_dir, "prs_train", clean_train)
+    return replace(training_set_from(rows, persist), version=version)
 
 
 def training_set_from(rows: DataFrame, persist: bool = False) -> TrainingSet:
-    """Encoder and encoded rows for given clean training rows (for example a curated table)."""
-    if persist:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    """Encoder and encoded rows for given clean training rows, read from a written table."""
     enc = encode.fit_one_hot(rows, LAYOUT.category_col)
     encoded = encode.encode(rows, enc, labelled=True, layout=LAYOUT)
     if persist:
@@ -109,12 +125,12 @@ def null_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid training rows per label, zero-filled, with balanced class weights."""
-    return profile.class_counts(clean_train(spark, data_dir), LAYOUT.label_col)
+    return profile.class_counts(valid_train(spark, data_dir), LAYOUT.label_col)
 
 
 def one_hot_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ancestry levels learned from valid training rows; the first is the baseline."""
-    return encode.one_hot_levels(clean_train(spark, data_dir), LAYOUT.category_col)
+    return encode.one_hot_levels(valid_train(spark, data_dir), LAYOUT.category_col)
 
 
 def encode_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +141,7 @@ def encode_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring rows encoded with the levels learned from training."""
     ts = training_set(spark, data_dir)
-    return encode.encode(clean_test(spark, data_dir), ts.encoder, labelled=False, layout=LAYOUT)
+    return encode.encode(valid_test(spark, data_dir), ts.encoder, labelled=False, layout=LAYOUT)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,4 +165,4 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ancestry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid training participants per ancestry and label."""
-    return profile.category_label_counts(clean_train(spark, data_dir), LAYOUT.category_col, LAYOUT.label_col)
+    return profile.category_label_counts(valid_train(spark, data_dir), LAYOUT.category_col, LAYOUT.label_col)

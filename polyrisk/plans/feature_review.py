@@ -13,7 +13,7 @@ from polyrisk.operators.fold_screen import complement_auc
 from polyrisk.operators.moments import grouped_gram, pooled_covariance
 from polyrisk.operators.profile import long_features
 from polyrisk.operators.ranking import log_bucket, prefix_sums
-from polyrisk.plans.cohort import clean_test, training_set
+from polyrisk.plans.cohort import training_set, valid_test
 from polyrisk.plans.cohort_sql import _CLEAN_TEST_CTE, _CLEAN_TRAIN_CTE
 from polyrisk.plans.models import folded_training, screened
 
@@ -62,7 +62,7 @@ def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     side there is nothing to compare and no row.
     """
     ts = training_set(spark, data_dir)
-    test = encode.encode(clean_test(spark, data_dir), ts.encoder, labelled=False, layout=LAYOUT)
+    test = encode.encode(valid_test(spark, data_dir), ts.encoder, labelled=False, layout=LAYOUT)
     both = (ts.encoded.select("features", F.lit(1).alias("known"))
             .unionByName(test.select("features", F.lit(0).alias("known"))))
     counts = score_counts(long_features(both, ts.names, extra=["known"]), ["position"], "value", "known")

@@ -14,7 +14,7 @@ from polyrisk.operators.auc import grouped_auc
 from polyrisk.operators.fold_screen import complement_auc
 from polyrisk.operators.logistic import LogisticSpec, fit_logistic, model_table, table_probability
 from polyrisk.operators.screen import NothingSelected
-from polyrisk.plans.cohort import clean_test
+from polyrisk.plans.cohort import valid_test
 from polyrisk.plans.models import (PRODUCTION_C_GRID, check_probabilities, cv_fold_aucs, fit_production,
                                    folded_training, screened, with_x)
 from polyrisk.session import work_dir
@@ -42,7 +42,7 @@ def log_model_run(spark: SparkSession, data_dir: str, run_id: int = 1, c: float
     models = model_table(spark, fits, ["_key"])
     train = data.join(models, data["fold"] == models["holdout_fold"]).select(
         F.lit("train").alias("source"), "id", F.col("fold").cast("int"), table_probability("x").alias("prob"))
-    test = encode.encode(clean_test(spark, data_dir), fd.ts.encoder, labelled=False, layout=LAYOUT).select(
+    test = encode.encode(valid_test(spark, data_dir), fd.ts.encoder, labelled=False, layout=LAYOUT).select(
         F.lit("test").alias("source"), "id", F.lit(None).cast("int").alias("fold"),
         final.probability(pick("features", [p - 1 for p in positions])).alias("prob"))
     scored = train.unionByName(test).persist()
@@ -76,7 +76,7 @@ def explain_scores(spark: SparkSession, data_dir: str, k: int = 5, c: float = 2.
     of the production model's probability.
     """
     model = fit_production(spark, data_dir, c, threshold)
-    test = encode.encode(clean_test(spark, data_dir), model.ts.encoder, labelled=False, layout=LAYOUT)
+    test = encode.encode(valid_test(spark, data_dir), model.ts.encoder, labelled=False, layout=LAYOUT)
     x = pick("features", [p - 1 for p, _, _ in model.kept])
     centred = F.zip_with("x", literal_array(model.fit.mean), lambda v, m: v - m)
     parts = F.zip_with(centred, literal_array(model.fit.coef / model.fit.divisor), lambda v, w: v * w)

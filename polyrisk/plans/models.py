@@ -28,7 +28,8 @@ from polyrisk.operators import encode, screen, split
 from polyrisk.operators.auc import grouped_auc, roc_curve
 from polyrisk.operators.fold_screen import complement_auc
 from polyrisk.operators.logistic import LogisticSpec, fit_logistic, model_table, table_probability
-from polyrisk.plans.cohort import TrainingSet, clean_test, training_set
+from polyrisk.plans.cohort import TrainingSet, training_set, valid_test
+from polyrisk.sources.prepared import prepared
 
 LAYOUT = DEFAULT_LAYOUT
 PRODUCTION_C_GRID = (0.1, 0.5, 0.75, 1.0, 1.5, 2.0, 5.0)
@@ -52,16 +53,23 @@ class FoldedData:
 
 
 def folded_training(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> FoldedData:
-    return folded_from(training_set(spark, data_dir, persist=True), k, seed)
+    """Encoded training rows with folds, dealt once per version of the training file."""
+    ts = training_set(spark, data_dir, persist=True)
+    rows = prepared(spark, "folds", f"{ts.version}-{k}-{seed}", lambda: fold_rows(ts, k, seed))
+    return FoldedData(ts, rows.persist(StorageLevel.MEMORY_AND_DISK), k)
 
 
 def folded_from(ts: TrainingSet, k: int = 5, seed: int = 42) -> FoldedData:
     """Encoded rows of a training set with stratified folds, cached."""
+    return FoldedData(ts, fold_rows(ts, k, seed).persist(StorageLevel.MEMORY_AND_DISK), k)
+
+
+def fold_rows(ts: TrainingSet, k: int, seed: int) -> DataFrame:
+    """id, y, fold and features of the training rows in stratified folds."""
     folds = split.stratified_kfold(ts.encoded.select(LAYOUT.id_col, LAYOUT.label_col), k, seed,
                                    LAYOUT.id_col, LAYOUT.label_col)
-    rows = ts.encoded.join(folds.select(LAYOUT.id_col, "fold"), LAYOUT.id_col).select(
+    return ts.encoded.join(folds.select(LAYOUT.id_col, "fold"), LAYOUT.id_col).select(
         LAYOUT.id_col, F.col(LAYOUT.label_col).alias("y"), "fold", "features")
-    return FoldedData(ts, rows.persist(StorageLevel.MEMORY_AND_DISK), k)
 
 
 def screened(ts: TrainingSet, threshold: float) -> list[tuple[int, str, float]]:
@@ -259,7 +267,7 @@ def check_probabilities(df: DataFrame, col: str = "breast_cancer_prob") -> None:
 def score_fixed_c(spark: SparkSession, data_dir: str, c: float = 2.0, threshold: float = 0.5175) -> DataFrame:
     """Refit the production model with C on all valid rows and score the scoring file."""
     model = fit_production(spark, data_dir, c, threshold)
-    test = encode.encode(clean_test(spark, data_dir), model.ts.encoder, labelled=False, layout=LAYOUT)
+    test = encode.encode(valid_test(spark, data_dir), model.ts.encoder, labelled=False, layout=LAYOUT)
     scored = score_rows(model, test)
     check_probabilities(scored)
     return scored

@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from polyrisk.layout import DEFAULT_LAYOUT
 from polyrisk.operators import clean, encode
 from polyrisk.operators.logistic import LogisticSpec
-from polyrisk.plans.cohort import clean_test, training_set, training_set_from
+from polyrisk.plans.cohort import training_set, training_set_from, valid_test
 from polyrisk.plans.models import (PRODUCTION_C_GRID, check_probabilities, cv_fold_aucs,
                                    fit_production_on, folded_from, screened, score_rows, with_x)
 from polyrisk.session import work_dir
@@ -148,7 +148,7 @@ def write_submission(spark: SparkSession, data_dir: str, c: float = 2.0, thresho
     """Score the scoring file with the production model (C = 2) and write one headed CSV, ordered by id."""
     ts = training_set(spark, data_dir, persist=True)
     model = fit_production_on(ts, c, threshold)
-    test = encode.encode(clean_test(spark, data_dir), ts.encoder, labelled=False, layout=LAYOUT)
+    test = encode.encode(valid_test(spark, data_dir), ts.encoder, labelled=False, layout=LAYOUT)
     scored = score_rows(model, test)
     check_probabilities(scored)
     base = work_dir(spark, "write_submission")

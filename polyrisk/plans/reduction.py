@@ -15,7 +15,7 @@ from polyrisk.operators import encode, reduce
 from polyrisk.operators.auc import grouped_auc
 from polyrisk.operators.logistic import LogisticSpec, fit_logistic, table_probability
 from polyrisk.operators.stages import PenalizedLogistic, PrincipalComponents, Standardizer
-from polyrisk.plans.cohort import clean_test, training_set
+from polyrisk.plans.cohort import training_set, valid_test
 from polyrisk.plans.models import folded_training
 from polyrisk.session import work_dir
 
@@ -62,7 +62,7 @@ def components_for_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_test(spark, data_dir, ts):
-    test = encode.encode(clean_test(spark, data_dir), ts.encoder, labelled=False, layout=LAYOUT)
+    test = encode.encode(valid_test(spark, data_dir), ts.encoder, labelled=False, layout=LAYOUT)
     return (ts.encoded.select(LAYOUT.id_col, F.lit("train").alias("source"), "features")
             .unionByName(test.select(LAYOUT.id_col, F.lit("test").alias("source"), "features")))
 
@@ -157,5 +157,5 @@ def saved_model_unit(spark: SparkSession, data_dir: str, k: int = 10, c: float =
     target = path or work_dir(spark, "saved_model_unit")
     fitted.write().overwrite().save(target)
     reloaded = PipelineModel.load(target)
-    test = encode.encode(clean_test(spark, data_dir), ts.encoder, labelled=False, layout=LAYOUT)
+    test = encode.encode(valid_test(spark, data_dir), ts.encoder, labelled=False, layout=LAYOUT)
     return reloaded.transform(test).select(LAYOUT.id_col, "prob")

@@ -10,7 +10,7 @@ from polyrisk.layout import DEFAULT_LAYOUT
 from polyrisk.operators import scorelog
 from polyrisk.operators.auc import score_counts
 from polyrisk.operators.ranking import log_bucket, prefix_sums
-from polyrisk.plans.cohort import clean_train
+from polyrisk.plans.cohort import valid_train
 from polyrisk.plans.scorelog import PRODUCTION_RUN
 from polyrisk.plans.scorelog_sql import _OOF_CTE
 from polyrisk.sources.scores import model_runs, score_log
@@ -20,7 +20,7 @@ LAYOUT = DEFAULT_LAYOUT
 
 def _labelled(spark: SparkSession, data_dir: str, current: DataFrame) -> DataFrame:
     """run_id, id, prob and label of the current out-of-fold scores."""
-    labels = clean_train(spark, data_dir).select(LAYOUT.id_col, F.col(LAYOUT.label_col).alias("label"))
+    labels = valid_train(spark, data_dir).select(LAYOUT.id_col, F.col(LAYOUT.label_col).alias("label"))
     return scorelog.out_of_fold(current, labels).select("run_id", "id", "prob", "label")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from polyrisk.layout import DEFAULT_LAYOUT
 from polyrisk.operators import scorelog
 from polyrisk.operators.auc import binned_auc, grouped_auc, roc_curve
-from polyrisk.plans.cohort import clean_test, clean_train
+from polyrisk.plans.cohort import valid_test, valid_train
 from polyrisk.session import work_dir
 from polyrisk.sources.scores import model_runs, score_log
 from polyrisk.streaming.score_table import merge_scores, read_current
@@ -35,7 +35,7 @@ def probability_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _oof(spark, data_dir):
-    labels = clean_train(spark, data_dir).select(LAYOUT.id_col, LAYOUT.label_col, LAYOUT.category_col)
+    labels = valid_train(spark, data_dir).select(LAYOUT.id_col, LAYOUT.label_col, LAYOUT.category_col)
     return scorelog.out_of_fold(scorelog.current_scores(score_log(spark, data_dir)), labels)
 
 
@@ -99,7 +99,7 @@ def production_submission_check(spark: SparkSession, data_dir: str, run_id: int
     """Coverage and mean probability of the production run's current scoring rows."""
     current = scorelog.current_scores(score_log(spark, data_dir).filter(F.col("run_id") == run_id))
     scored = current.filter(F.col("fold").isNull()).select("id", "prob").withColumn("_s", F.lit(True))
-    test = clean_test(spark, data_dir).select("id").withColumn("_t", F.lit(True))
+    test = valid_test(spark, data_dir).select("id").withColumn("_t", F.lit(True))
     both = test.join(scored, "id", "full")
     return both.agg(
         F.count_if(F.col("_t")).cast("bigint").alias("test_participants"),

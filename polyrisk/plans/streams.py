@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from polyrisk.layout import table_path
-from polyrisk.plans.cohort import clean_train
+from polyrisk.plans.cohort import valid_train
 from polyrisk.plans.models import fit_production
 from polyrisk.session import work_dir
 from polyrisk.sources.scores import model_runs
@@ -43,7 +43,7 @@ def stream_score_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold AUC per run, recomputed as scores arrive."""
-    labels = clean_train(spark, data_dir).select("id", "breast_cancer")
+    labels = valid_train(spark, data_dir).select("id", "breast_cancer")
     source, files = _source(spark, data_dir, "model_scores")
     return scores.stream_run_auc(spark, source, state_dir(spark, "run_auc", data_dir), labels,
                                  model_runs(spark, data_dir), files)
