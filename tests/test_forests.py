@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from polyrisk.operators.auc import grouped_auc
+from polyrisk.operators.forest_fit import draws, grow_forest
 from polyrisk.operators.forest_table import ForestTable, forest_table, smaller_forests
 from polyrisk.operators.trees import ForestParams, fit_forest, positive_probability
 from polyrisk.plans import cohort, trees
@@ -76,3 +77,22 @@ def test_forest_finds_signal_in_held_out_participants(spark):
         cohort.clean_train(spark, folder).select("id", "breast_cancer"), "id").persist()
     assert scored.count() >= 500 and scored.where("prob is null or prob < 0 or prob > 1").isEmpty()
     assert grouped_auc(scored.withColumn("all", F.lit(1)), ["all"], "prob", "breast_cancer").first().auc > 0.55
+
+
+def test_trees_split_over_tasks_equal_those_grown_in_one(spark):
+    # With one feature there is nothing to choose at random, so both ways must find the same splits.
+    rng = np.random.default_rng(8)
+    data = spark.createDataFrame([(i, int(rng.random() < 0.2 + 0.6 * (i // 500 % 2)), [float(i)]) for i in range(4000)],
+                                 "id long, y int, x array<double>").persist()
+    whole, split, early = (grow_forest(data, 12, depth, 2, True, 5, 128, subtree_rows=rows)
+                           for depth, rows in ((9, 10_000), (9, 300), (2, 300)))
+    x = np.arange(0, 4000, 7.0)[:, None]
+    assert whole.depth[whole.feature >= 0].max() == 8
+    assert np.array_equal(whole.shares(x), split.shares(x))
+    assert np.allclose(early.shares(x), whole.cut(2).shares(x), atol=1e-12)
+
+
+def test_bootstraps_are_fair_and_independent():
+    drawn = np.array([draws(np.arange(20_000) * 7919, tree) for tree in range(3)])
+    assert abs(drawn.mean() - 1) < 0.02 and abs(drawn.var() - 1) < 0.05
+    assert np.abs(np.corrcoef(drawn) - np.eye(3)).max() < 0.03
