@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from polyrisk.operators.auc import grouped_auc
 from polyrisk.operators.forest_fit import draws, grow_forest
 from polyrisk.operators.forest_table import ForestTable, forest_table, smaller_forests
-from polyrisk.operators.trees import ForestParams, fit_forest, positive_probability
+from polyrisk.operators.trees import ForestParams, fit_forest, partitions_for, positive_probability
 from polyrisk.plans import cohort, trees
 
 
@@ -96,3 +96,7 @@ def test_bootstraps_are_fair_and_independent():
     drawn = np.array([draws(np.arange(20_000) * 7919, tree) for tree in range(3)])
     assert abs(drawn.mean() - 1) < 0.02 and abs(drawn.var() - 1) < 0.05
     assert np.abs(np.corrcoef(drawn) - np.eye(3)).max() < 0.03
+
+
+def test_boosting_rows_are_spread_over_tasks():
+    assert [partitions_for(n) for n in (0, 600, 24_000, 240_000, 1_500_000, 25_000_000)] == [1, 1, 2, 24, 24, 100]
