@@ -101,9 +101,9 @@ def nested_cv_auc(spark: SparkSession, data_dir: str, threshold: float = 0.5175,
         positions = sorted(r.position for r in kept if r.fold == outer)
         if not positions:
             raise NothingSelected(f"no feature has AUC >= threshold {threshold} without fold {outer}")
-        rest = fd.rows.where(F.col("fold") != outer).drop("fold")
+        rest = with_x(fd.rows.where(F.col("fold") != outer), positions).select("id", "y", "x")  # all that is shuffled
         inner = split.stratified_kfold(rest.select("id", "y"), k, 42, "id", "y").select("id", "fold")
-        data = with_x(rest.join(inner, "id"), positions).select("id", "y", "fold", "x").persist()
+        data = rest.join(inner, "id").select("id", "y", "fold", "x").persist()
         specs = [LogisticSpec(key=(i, f), c=value, balanced=True, holdout_fold=f)
                  for i, value in enumerate(grid) for f in range(k)]
         means = {r["_c"]: r["mean"] for r in cv_fold_aucs(spark, data, specs, ["_c", "_f"])
