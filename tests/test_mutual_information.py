@@ -60,3 +60,16 @@ def test_small_blocks_and_distant_values_change_nothing(spark):
     for name in ("plain", "far"):
         x = np.array([r[3] for r in rows if r[0] == name])
         assert abs(whole[name] - brute_force_mi(x, y)) < 1e-4
+
+
+def test_values_are_shuffled_once_and_rare_classes_reach_across_ranges(spark, capsys):
+    rng = np.random.default_rng(3)
+    y = np.array([2] + [1] * 3 + [0] * 296)  # one row without others of its class, and a class of three
+    x = rng.normal(size=300) + y
+    long = spark.createDataFrame([("a", 1, i, float(v), int(c)) for i, (v, c) in enumerate(zip(x, y))],
+                                 "feature string, position int, id long, value double, y int")
+    found = mutual_information(long, "y", block_rows=60)
+    assert found.first()["mi"] == pytest.approx(brute_force_mi(x, y), abs=1e-6)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count(" Exchange ") <= 4 and "Window" not in plan
