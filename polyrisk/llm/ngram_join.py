@@ -30,6 +30,7 @@ PERCENT = 90             # least share of the union that two linked sets have in
 CELL_WORDS = 2_000_000   # words of text that one task joins at a time; larger clusters are joined in blocks
 STEP = 8                 # n-grams per tree level
 FRONTIER = 250_000       # (set, tree node) pairs that are followed at a time
+RANGE_PARTS = 500_000    # hashes of set parts that one task sorts, few enough to stay in memory
 
 
 def ngram_sets(texts: list[bytes | None], size: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -204,10 +205,10 @@ def join_cell(cell: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
                          "root": node[[find(i) for i in linked.tolist()]] if len(linked) else node[linked]})
 
 
-def part_links(keys: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def part_links(keys: DataFrame, stored: Callable[[DataFrame, str], DataFrame], ranges: int) -> DataFrame:
     """Edges ``a``-``b`` that connect all sets (``node``) which share a ``part``.
 
-    Rows lie sorted over the tasks, so a part that very many sets share is cut into
+    Rows lie sorted over the tasks in so many ``ranges``, so a part that very many sets share is cut into
     several ranges. In each range all sets hang on the first one; the first ones of
     a part's ranges are connected afterwards.
     """
@@ -233,7 +234,7 @@ def part_links(keys: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -
     def links(parts, a, b) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (parts, a, b)], ["part", "a", "b"])
 
-    found = stored(keys.select("part", "node").repartitionByRange("part", "node").sortWithinPartitions("part", "node")
+    found = stored(keys.select("part", "node").repartitionByRange(ranges, "part", "node").sortWithinPartitions("part", "node")
                    .mapInArrow(link, "part long, a long, b long"), "part_links")
     cut = found.where("part is not null").select("part", F.col("a").alias("b"))  # two rows per task at most
     across = cut.join(cut.groupBy("part").agg(F.min("b").alias("a")), "part").where("a <> b")
@@ -266,9 +267,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return describe
 
     texts = text_table(docs, id_col, text_col)
-    described = stored(map_texts(texts, start, [
+    parted = stored(map_texts(texts, start, [
         ("n_shingles", pa.int64(), "long"), ("n_words", pa.int64(), "long"), ("node", pa.int64(), "long"),
-        ("parts", pa.list_(pa.int64()), "array<long>")]), "described")
+        ("parts", pa.list_(pa.int64()), "array<long>")]), "parts")
+    described = stored(parted.drop("parts"), "described")
 
     # One row per distinct set.
     worded = described.where("n_shingles > 0")
@@ -277,11 +279,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copied = stored(nodes.where("copies > 1").select("node", "rep", "copies"), "copied")
 
     # Only copies have to be folded, so the parts of all other sets are shuffled once, to meet their equals.
-    parted = worded.where(F.size("parts") > 0).select("node", "parts")
+    parted = parted.where(F.size("parts") > 0).select("node", "parts")
+    n_parts = parted.agg(F.sum(F.size("parts"))).first()[0] or 0
     single = with_small(parted, copied.select("node"), "node", "left_anti")
     folded = with_small(parted, copied.select("node"), "node", "left_semi").groupBy("node").agg(F.max("parts").alias("parts"))
     keys = single.unionByName(folded).select("node", F.explode("parts").alias("part"))
-    edges = stored(part_links(keys, stored), "edges")
+    edges = stored(part_links(keys, stored, n_parts // RANGE_PARTS + 1), "edges")
+    # The parts are as large as the texts and not needed any more: an empty table takes their place.
+    spark.createDataFrame([], parted.schema).write.mode("overwrite").parquet(f"{folder}/parts")
     clusters = stored(connected_components(edges).join(nodes, "node"), "clusters")
 
     weight = clusters.groupBy("root").agg(F.ceil(F.sum("n_words") / cell_words).alias("blocks"))
