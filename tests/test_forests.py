@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from polyrisk.operators.auc import grouped_auc
+from polyrisk.operators.boosting_fit import BoostingRules, grow_boosting
 from polyrisk.operators.forest_fit import draws, grow_forest
 from polyrisk.operators.forest_table import ForestTable, forest_table, smaller_forests
-from polyrisk.operators.trees import ForestParams, fit_forest, partitions_for, positive_probability
+from polyrisk.operators.trees import (BoostingParams, ForestParams, fit_boosting, fit_forest, partitions_for,
+                                      positive_probability)
 from polyrisk.plans import cohort, trees
 
 
@@ -100,3 +102,22 @@ def test_bootstraps_are_fair_and_independent():
 
 def test_boosting_rows_are_spread_over_tasks():
     assert [partitions_for(n) for n in (0, 600, 24_000, 240_000, 1_500_000, 25_000_000)] == [1, 1, 2, 24, 24, 100]
+
+
+def test_boosted_trees_are_the_same_from_one_task_and_from_many(rows):
+    rules = BoostingRules(rounds=4, max_depth=4, learning_rate=0.3, row_sampling=0.8, tried=5, bins=32, seed=3)
+    one, many = grow_boosting(rows, rules), grow_boosting(rows.repartition(5), rules, task_rows=250)
+    assert one.trees.depth.max() == 4 and len(one.trees.roots) == 4
+    for name in ("feature", "threshold", "left", "right", "share"):
+        assert np.array_equal(getattr(one.trees, name), getattr(many.trees, name))
+
+
+def test_a_long_boosting_fit_of_few_rows_takes_few_jobs(rows, spark):
+    context = spark.sparkContext
+    context.setJobGroup("boosting", "400 rounds")
+    model = fit_boosting(rows.filter("id % 3 > 0"), BoostingParams())
+    jobs = context.statusTracker().getJobIdsForGroup("boosting")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.trees.roots) == 400 and len(jobs) < 40
+    held = positive_probability(model, rows.filter("id % 3 = 0")).withColumn("all", F.lit(1))
+    assert grouped_auc(held, ["all"], "prob", "y").first().auc > 0.8
